@@ -1,0 +1,32 @@
+"""Delivery log and the current segment table built from it.
+
+Deliveries are kept as a log with one row per (country, segment_id,
+delivered_at). Merging a batch is a union plus a de-duplication on that key,
+so batches may arrive in any order or split, and applying one twice changes
+nothing. The current table is an aggregate of the log: earliest and latest
+delivery, number of distinct deliveries and the F85 of the latest one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOG_KEY = ["country", "segment_id", "delivered_at"]
+
+
+def merge_deliveries(log: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The log with the batch's deliveries added; repeats of a delivery are ignored."""
+    rows = batch.select("country", "segment_id", "delivered_at", "f85")
+    merged = rows if log is None else log.select(*rows.columns).unionByName(rows)
+    return merged.dropDuplicates(LOG_KEY)
+
+
+def current_table(log: DataFrame) -> DataFrame:
+    """One row per segment: first/current delivery, distinct deliveries, current F85."""
+    return log.groupBy("country", "segment_id").agg(
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.max("delivered_at").alias("current_delivered_at"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.max_by("f85", "delivered_at").alias("current_f85"),
+    )
