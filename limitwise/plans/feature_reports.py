@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from limitwise import config
 from limitwise.functions import risk
 from limitwise.operators import features as feature_ops
+from limitwise.plans.landing_reports import CURRENT_SEGMENTS_CTE
 from limitwise.plans.tables import Workspace
 
 
@@ -155,3 +156,43 @@ def limit_review_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "road_class", F.col("segments").cast("long"), "mean_posted", "mean_recommended",
         F.col("above").cast("long"), (100.0 * F.col("above") / F.col("segments")).alias("above_pct"),
     )
+
+
+# DuckDB statements of the row-local features over reliable rows, as
+# independent checks of the Spark expressions.
+RELIABLE_FEATURES_CTE = CURRENT_SEGMENTS_CTE + """
+, rel AS (
+  SELECT *,
+    CASE WHEN f85 - speed_limit < 0 THEN 0.0 ELSE f85 - speed_limit END AS speed_gap,
+    CASE road_class WHEN 'motorway' THEN 110.0 WHEN 'trunk' THEN 90.0 WHEN 'primary' THEN 70.0
+      WHEN 'secondary' THEN 60.0 WHEN 'tertiary' THEN 50.0 WHEN 'residential' THEN 30.0
+      WHEN 'living_street' THEN 20.0 WHEN 'unclassified' THEN 40.0 END AS class_max,
+    CASE WHEN urban_pc > 0.5 THEN 1.0 ELSE 0.0 END AS urban_flag,
+    CASE WHEN speed_limit <= 20 THEN 0.05 WHEN speed_limit <= 30 THEN 0.10 WHEN speed_limit <= 40 THEN 0.30
+      WHEN speed_limit <= 50 THEN 0.80 WHEN speed_limit <= 60 THEN 0.90 WHEN speed_limit > 60 THEN 1.00 END AS band,
+    CASE WHEN road_length_km > 10 THEN 0.5 ELSE 1.0 END AS confidence
+  FROM landed WHERE ok
+), feat AS (
+  SELECT *,
+    CASE WHEN (CASE WHEN speed_limit - class_max < 0 THEN 0.0 ELSE speed_limit - class_max END) / class_max > 1 THEN 1.0
+         ELSE (CASE WHEN speed_limit - class_max < 0 THEN 0.0 ELSE speed_limit - class_max END) / class_max END AS road_mismatch,
+    coalesce(speed_gap, 0.0) AS gap_filled
+  FROM rel
+), gstats AS (SELECT min(gap_filled) AS lo, max(gap_filled) AS hi FROM feat
+), normed AS (
+  SELECT feat.*, CASE WHEN hi > lo THEN (gap_filled - lo) / (hi - lo) ELSE 0.0 END AS speed_gap_norm
+  FROM feat, gstats
+)
+"""
+
+SPEED_GAP_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, speed_gap FROM normed"
+SPEED_GAP_NORM_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, speed_gap_norm FROM normed"
+ROAD_MISMATCH_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, road_mismatch FROM normed"
+URBAN_FLAG_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, urban_flag FROM normed"
+CONFIDENCE_WEIGHT_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, confidence FROM normed"
+FATALITY_BAND_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, band FROM normed"
+URBAN_ONLY_EXPOSURE_SQL = RELIABLE_FEATURES_CTE + "SELECT country, segment_id, urban_flag AS vru_exposure FROM normed"
+SECONDARY_AT_55_SQL = RELIABLE_FEATURES_CTE + """
+SELECT road_mismatch, CAST(count(*) AS BIGINT) AS segments FROM normed
+WHERE country = 'India' AND road_class = 'secondary' AND speed_limit = 55 GROUP BY road_mismatch
+"""

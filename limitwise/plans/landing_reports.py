@@ -170,3 +170,96 @@ def project_utm(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = rel.select("country", "segment_id", first["lon"].alias("lon"), first["lat"].alias("lat"))
     out = utm.project_columns(pts, "lon", "lat", utm.country_meridian(F.col("country")))
     return out.select("country", "segment_id", "x", "y")
+
+
+# DuckDB statement of the landed segments, used as an independent check of
+# the Spark landing job: latest delivery per id, unified names, flags.
+CURRENT_SEGMENTS_CTE = r"""
+WITH ind AS (
+  SELECT * FROM road_segments_in
+  QUALIFY row_number() OVER (PARTITION BY DISSOLVE_ID ORDER BY delivered_at DESC) = 1
+), tha AS (
+  SELECT * FROM road_segments_th
+  QUALIFY row_number() OVER (PARTITION BY OBJECTID ORDER BY delivered_at DESC) = 1
+), ind_rank AS (
+  SELECT max(CASE WHEN NOT isnan(RankedPercentile) THEN RankedPercentile END) AS m FROM ind
+), tha_rank AS (
+  SELECT max(CASE WHEN NOT isnan(RankedPercentile) THEN RankedPercentile END) AS m FROM tha
+), landed AS (
+  SELECT 'India' AS country, DISSOLVE_ID AS segment_id, class AS road_class,
+    CASE WHEN regexp_full_match(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g'),
+                                '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS speed_limit,
+    CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END AS f85,
+    CAST(Sample_Size_Total AS DOUBLE) AS sample_size,
+    (CASE WHEN isnan(Shape_Length) THEN NULL ELSE Shape_Length END) / 1000.0 AS road_length_km,
+    CASE WHEN isnan(UrbanPC) THEN NULL ELSE UrbanPC END AS urban_pc,
+    (CASE WHEN isnan(RankedPercentile) THEN NULL ELSE RankedPercentile END)
+      * (CASE WHEN (SELECT m FROM ind_rank) <= 1.0 THEN 100.0 ELSE 1.0 END) AS rank_pct,
+    coalesce(ExcludeFromSpeedSPI = 0 AND Sample_Size_Total >= 1000, false) AS ok,
+    delivered_at,
+    ExcludeFromSpeedSPI AS exclude_flag, CAST(NULL AS VARCHAR) AS analysis_status,
+    CASE WHEN isnan(PercentOverLimit) THEN NULL ELSE PercentOverLimit END AS percent_over,
+    StreetImageLink AS link, geometry
+  FROM ind
+  UNION ALL
+  SELECT 'Thailand', CAST(OBJECTID AS VARCHAR), RoadClass,
+    CASE WHEN isnan(SpeedLimit) THEN NULL ELSE SpeedLimit END,
+    CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END,
+    CAST(SampleSizeTotal AS DOUBLE),
+    (CASE WHEN isnan(Shape_Length) THEN NULL ELSE Shape_Length END) / 1000.0,
+    CASE WHEN LandUse = 'URBAN' THEN 1.0 ELSE 0.0 END,
+    (CASE WHEN isnan(RankedPercentile) THEN NULL ELSE RankedPercentile END)
+      * (CASE WHEN (SELECT m FROM tha_rank) <= 1.0 THEN 100.0 ELSE 1.0 END),
+    coalesce(AnalysisStatus = 'Valid' AND SampleSizeTotal >= 1000, false),
+    delivered_at,
+    CAST(NULL AS INTEGER), AnalysisStatus,
+    CASE WHEN isnan(PercentOverLimit) THEN NULL ELSE PercentOverLimit END,
+    StreetImageLink, geometry
+  FROM tha
+)
+"""
+
+LANDED_SEGMENTS_SQL = CURRENT_SEGMENTS_CTE + """
+SELECT country, segment_id, road_class, speed_limit, f85, sample_size, road_length_km, urban_pc, rank_pct, ok, delivered_at
+FROM landed
+"""
+
+LOW_CONFIDENCE_SQL = CURRENT_SEGMENTS_CTE + """
+SELECT country, segment_id, sample_size, exclude_flag, analysis_status, 'Insufficient data' AS risk_tier
+FROM landed WHERE NOT ok
+"""
+
+DELIVERY_TABLE_SQL = """
+WITH d AS (
+  SELECT 'India' AS country, DISSOLVE_ID AS segment_id, delivered_at,
+         CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END AS f85
+  FROM road_segments_in
+  UNION ALL
+  SELECT 'Thailand', CAST(OBJECTID AS VARCHAR), delivered_at,
+         CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END
+  FROM road_segments_th
+)
+SELECT country, segment_id, min(delivered_at) AS first_delivered_at, max(delivered_at) AS current_delivered_at,
+       CAST(count(DISTINCT delivered_at) AS BIGINT) AS deliveries, arg_max({'f': f85}, delivered_at).f AS current_f85
+FROM d GROUP BY country, segment_id
+"""
+
+PARSED_LIMITS_SQL = r"""
+SELECT SpeedLimit AS limit_text,
+  CASE WHEN regexp_full_match(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g'),
+                              '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       THEN CAST(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS speed_limit,
+  CAST(count(*) AS BIGINT) AS rows
+FROM road_segments_in GROUP BY SpeedLimit
+"""
+
+ID_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT DISSOLVE_ID AS id FROM road_segments_in WHERE DISSOLVE_ID IS NOT NULL),
+     b AS (SELECT DISTINCT CAST(OBJECTID AS VARCHAR) AS id FROM road_segments_th WHERE OBJECTID IS NOT NULL),
+     c AS (SELECT count(*) AS n FROM a JOIN b USING (id))
+SELECT CAST((SELECT count(*) FROM a) AS BIGINT) AS ids_in, CAST((SELECT count(*) FROM b) AS BIGINT) AS ids_th,
+       CAST((SELECT n FROM c) AS BIGINT) AS common,
+       CASE WHEN least((SELECT count(*) FROM a), (SELECT count(*) FROM b)) > 0
+            THEN 100.0 * (SELECT n FROM c) / least((SELECT count(*) FROM a), (SELECT count(*) FROM b)) ELSE 0.0 END AS overlap_pct
+"""

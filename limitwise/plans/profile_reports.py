@@ -9,6 +9,7 @@ from limitwise import config
 from limitwise.functions import geometry as geo
 from limitwise.functions.numeric import parse_decimal
 from limitwise.operators import profiling
+from limitwise.plans.landing_reports import CURRENT_SEGMENTS_CTE
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
 
@@ -161,3 +162,44 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag_days").alias("max_lag_days"),
         F.count_if(F.col("lag_days") > 30).alias("late"),
     ).select("country", "measured_to", F.col("rows").cast("long"), "max_lag_days", F.col("late").cast("long"))
+
+
+# DuckDB statements of the exact exploration reports, as independent checks.
+
+ANOMALY_FLAG_SQL = CURRENT_SEGMENTS_CTE + """
+SELECT country, segment_id, road_class, speed_limit, f85, percent_over FROM landed
+WHERE f85 - speed_limit > 20 AND percent_over = 0
+"""
+
+ANOMALY_SHARE_SQL = CURRENT_SEGMENTS_CTE + """
+SELECT CAST(count(*) FILTER (WHERE f85 - speed_limit > 20 AND percent_over = 0) AS BIGINT) AS flagged,
+       CAST(count(*) AS BIGINT) AS total,
+       100.0 * count(*) FILTER (WHERE f85 - speed_limit > 20 AND percent_over = 0) / count(*) AS pct
+FROM landed
+"""
+
+LONG_SHARE_SQL = CURRENT_SEGMENTS_CTE + """
+SELECT CAST(count(*) FILTER (WHERE road_length_km > 10) AS BIGINT) AS long, CAST(count(*) AS BIGINT) AS total,
+       100.0 * count(*) FILTER (WHERE road_length_km > 10) / count(*) AS pct
+FROM landed
+"""
+
+LAYER_BOUNDS_SQL = CURRENT_SEGMENTS_CTE + """
+, v AS (SELECT country, unnest(geometry) AS p FROM landed WHERE geometry IS NOT NULL)
+SELECT country, min(p.lon) AS min_lon, max(p.lon) AS max_lon, min(p.lat) AS min_lat, max(p.lat) AS max_lat,
+       (min(p.lon) + max(p.lon)) / 2 AS centre_lon, (min(p.lat) + max(p.lat)) / 2 AS centre_lat
+FROM v GROUP BY country
+"""
+
+DELIVERY_LAG_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'India' AS country, DISSOLVE_ID AS id, measured_to, delivered_at FROM road_segments_in
+  UNION
+  SELECT DISTINCT 'Thailand', CAST(OBJECTID AS VARCHAR), measured_to, delivered_at FROM road_segments_th
+), l AS (
+  SELECT country, measured_to, (epoch_us(delivered_at) - epoch_us(measured_to)) / 86400000000.0 AS lag_days FROM r
+)
+SELECT country, measured_to, CAST(count(*) AS BIGINT) AS rows, max(lag_days) AS max_lag_days,
+       CAST(count(*) FILTER (WHERE lag_days > 30) AS BIGINT) AS late
+FROM l GROUP BY country, measured_to
+"""

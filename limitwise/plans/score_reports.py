@@ -9,6 +9,7 @@ from limitwise import config
 from limitwise.functions import risk
 from limitwise.functions.numeric import round_half_even
 from limitwise.operators import scoring, sensitivity
+from limitwise.plans.feature_reports import RELIABLE_FEATURES_CTE
 from limitwise.plans.tables import Workspace
 
 SCORE_COLUMNS = ["country", "segment_id", "score", "risk_tier"]
@@ -221,3 +222,18 @@ def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         )).alias("r")
     ).select("r.metric", "r.value")
     return fixed_rows.unionByName(tier_rows)
+
+
+# DuckDB statement of the score without exposure layers (exposure = urban
+# flag), an independent check of the score and tier expressions.
+URBAN_ONLY_SCORES_SQL = RELIABLE_FEATURES_CTE + """
+, s AS (
+  SELECT country, segment_id,
+    round_even(((((speed_gap_norm * 0.30) + (road_mismatch * 0.25)) + ((band * urban_flag) * 0.30)) + (urban_flag * 0.15))
+               * confidence * 100.0 * 10.0, 0) / 10.0 AS score
+  FROM normed
+)
+SELECT country, segment_id, score,
+  CASE WHEN score >= 70 THEN 'High risk' WHEN score >= 40 THEN 'Medium risk' ELSE 'Low risk' END AS risk_tier
+FROM s
+"""
