@@ -68,6 +68,20 @@ class HandoffStore:
         self._commit(name, attempt)
         return attempt
 
+    def write_partitioned(self, name: str, df: DataFrame, columns: list[str], fmt: str = "parquet", **options) -> str:
+        """As `write`, with one sub-folder per value of `columns` (e.g. country=India/)."""
+        attempt = f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists").format(fmt).partitionBy(*columns)
+        for key, value in options.items():
+            writer = writer.option(key, value)
+        writer.save(attempt)
+        self._commit(name, attempt)
+        return attempt
+
+    def read_partitioned(self, name: str, fmt: str = "parquet", **options) -> DataFrame:
+        """A partitioned stage with its partition columns restored from the folder names."""
+        return self.read(name, fmt=fmt, **options)
+
     def read(self, name: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
         path = self.committed_path(name)
         if path is None:
