@@ -36,6 +36,24 @@ ALPHA = [
     34729 * _n**5 / 80640 - 3418889 * _n**6 / 1995840,
     212378941 * _n**6 / 319334400,
 ]
+# Inverse series: rectifying to conformal (BETA), conformal to geodetic latitude (DELTA).
+BETA = [
+    _n / 2 - 2 * _n**2 / 3 + 37 * _n**3 / 96 - _n**4 / 360 - 81 * _n**5 / 512 + 96199 * _n**6 / 604800,
+    _n**2 / 48 + _n**3 / 15 - 437 * _n**4 / 1440 + 46 * _n**5 / 105 - 1118711 * _n**6 / 3870720,
+    17 * _n**3 / 480 - 37 * _n**4 / 840 - 209 * _n**5 / 4480 + 5569 * _n**6 / 90720,
+    4397 * _n**4 / 161280 - 11 * _n**5 / 504 - 830251 * _n**6 / 7257600,
+    4583 * _n**5 / 161280 - 108847 * _n**6 / 3991680,
+    20648693 * _n**6 / 638668800,
+]
+DELTA = [
+    2 * _n - 2 * _n**2 / 3 - 2 * _n**3 + 116 * _n**4 / 45 + 26 * _n**5 / 45 - 2854 * _n**6 / 675,
+    7 * _n**2 / 3 - 8 * _n**3 / 5 - 227 * _n**4 / 45 + 2704 * _n**5 / 315 + 2323 * _n**6 / 945,
+    56 * _n**3 / 15 - 136 * _n**4 / 35 - 1262 * _n**5 / 105 + 73814 * _n**6 / 2835,
+    4279 * _n**4 / 630 - 332 * _n**5 / 35 - 399572 * _n**6 / 14175,
+    4174 * _n**5 / 315 - 144838 * _n**6 / 6237,
+    601676 * _n**6 / 22275,
+]
+SOUTH_FALSE_NORTHING_M = 10_000_000.0
 
 
 def central_meridian(zone: int) -> float:
@@ -109,3 +127,46 @@ def project_points(points: Column, meridian: Column) -> Column:
         return F.struct(px.alias("x"), py.alias("y"))
 
     return F.transform(stage2, to_xy)
+
+
+def unproject_points(points: Column, meridian: Column, false_northing: Column) -> Column:
+    """Inverse of `project_points`: array<struct<x,y>> metres to array<struct<lon,lat>> degrees.
+
+    `false_northing` is 0 for northern zones and 10,000,000 m for southern
+    ones. Staged like the forward direction: normalised ξ'/η', then ξ/η,
+    then conformal latitude and longitude, then geodetic latitude.
+    """
+    k = SCALE_K0 * RECTIFYING_RADIUS
+    stage1 = F.transform(
+        points,
+        lambda v: F.struct(
+            ((v["y"] - false_northing) / F.lit(k)).alias("xi"),
+            ((v["x"] - F.lit(FALSE_EASTING_M)) / F.lit(k)).alias("eta"),
+        ),
+    )
+
+    def to_xi_eta(v: Column) -> Column:
+        xi, eta = v["xi"], v["eta"]
+        rx, re = xi, eta
+        for j, b in enumerate(BETA, start=1):
+            rx = rx - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
+            re = re - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
+        return F.struct(rx.alias("xi"), re.alias("eta"))
+
+    stage2 = F.transform(stage1, to_xi_eta)
+
+    def to_chi_lon(v: Column) -> Column:
+        chi = F.asin(F.sin(v["xi"]) / F.cosh(v["eta"]))
+        dlon = F.degrees(F.atan2(F.sinh(v["eta"]), F.cos(v["xi"])))
+        return F.struct(chi.alias("chi"), (dlon + meridian).alias("lon"))
+
+    stage3 = F.transform(stage2, to_chi_lon)
+
+    def to_lon_lat(v: Column) -> Column:
+        chi = v["chi"]
+        lat = chi
+        for j, d in enumerate(DELTA, start=1):
+            lat = lat + F.lit(d) * F.sin(2 * j * chi)
+        return F.struct(v["lon"].alias("lon"), F.degrees(lat).alias("lat"))
+
+    return F.transform(stage3, to_lon_lat)
