@@ -56,8 +56,22 @@ def rank_factor(df: DataFrame, rank_col: str = "RankedPercentile") -> DataFrame:
     )
 
 
-def _with_rank(df: DataFrame) -> DataFrame:
-    factor = rank_factor(df).select(F.col("factor").alias("_rank_factor"))
+def current_rank_factor(raw: DataFrame, id_col: str, rank_col: str = "RankedPercentile") -> DataFrame:
+    """`rank_factor` over the current rows of `raw`, from three columns only.
+
+    Per id the rank of the latest delivery (copies share it), then the
+    maximum. Only (id, delivered_at, rank) are scanned and shuffled, so this
+    costs a small fraction of deduplicating the full rows a second time.
+    """
+    latest = raw.groupBy(id_col).agg(
+        F.max_by(nan_to_null(F.col(rank_col)), F.col("delivered_at")).alias(rank_col)
+    )
+    return rank_factor(latest, rank_col)
+
+
+def _with_rank(df: DataFrame, factor: DataFrame | None = None) -> DataFrame:
+    """`df` plus rank_pct; the factor is decided over `df` unless given (one-row table)."""
+    factor = (factor if factor is not None else rank_factor(df)).select(F.col("factor").alias("_rank_factor"))
     return df.crossJoin(F.broadcast(factor)).withColumn(
         "rank_pct", nan_to_null(F.col("RankedPercentile")) * F.col("_rank_factor")
     ).drop("_rank_factor")
@@ -103,17 +117,17 @@ def reliable_flag(country: Column) -> Column:
     return F.coalesce(gate & (F.col("sample_size") >= config.MIN_SAMPLE), F.lit(False))
 
 
-def harmonise_india(raw: DataFrame) -> DataFrame:
-    """Every India row in unified names; the rank rescale is decided over `raw`."""
+def harmonise_india(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
+    """Every India row in unified names; the rank rescale is decided over `raw` unless given."""
     cols = _india_columns()
-    out = _with_rank(raw).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
+    out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 
 
-def harmonise_thailand(raw: DataFrame) -> DataFrame:
-    """Every Thailand row in unified names; the rank rescale is decided over `raw`."""
+def harmonise_thailand(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
+    """Every Thailand row in unified names; the rank rescale is decided over `raw` unless given."""
     cols = _thailand_columns()
-    out = _with_rank(raw).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
+    out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 
 
@@ -123,8 +137,12 @@ def land_feeds(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
     One row per (country, segment_id): unified columns plus the pass-through
     columns needed later (flags, percent over, link, geometry, measurement).
     """
-    india = harmonise_india(current_deliveries(india_raw, "DISSOLVE_ID"))
-    thailand = harmonise_thailand(current_deliveries(thailand_raw, "OBJECTID"))
+    india = harmonise_india(
+        current_deliveries(india_raw, "DISSOLVE_ID"), current_rank_factor(india_raw, "DISSOLVE_ID")
+    )
+    thailand = harmonise_thailand(
+        current_deliveries(thailand_raw, "OBJECTID"), current_rank_factor(thailand_raw, "OBJECTID")
+    )
     stacked = india.unionByName(thailand)
     return stacked.withColumn("ok", reliable_flag(F.col("country"))).select(*UNIFIED_COLUMNS, *PASS_THROUGH)
 

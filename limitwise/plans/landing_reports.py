@@ -95,8 +95,8 @@ def parse_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescale_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, whether the ranked percentile arrives as a fraction (factor 100)."""
     ws = Workspace.of(spark, data_dir)
-    india = landing.rank_factor(landing.current_deliveries(ws.india_raw().select("DISSOLVE_ID", "delivered_at", "RankedPercentile"), "DISSOLVE_ID"))
-    thailand = landing.rank_factor(landing.current_deliveries(ws.thailand_raw().select("OBJECTID", "delivered_at", "RankedPercentile"), "OBJECTID"))
+    india = landing.current_rank_factor(ws.india_raw(), "DISSOLVE_ID")
+    thailand = landing.current_rank_factor(ws.thailand_raw(), "OBJECTID")
     return india.select(F.lit("India").alias("country"), "*").unionByName(
         thailand.select(F.lit("Thailand").alias("country"), "*")
     ).select("country", "max_raw", "factor", "non_null")

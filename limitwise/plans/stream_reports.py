@@ -9,15 +9,15 @@ from limitwise.plans.tables import Workspace
 from limitwise.streaming import deliveries
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the intake stream's tables, brought up to date with the input."""
     ws = Workspace.of(spark, data_dir)
-    log_dir = deliveries.ingest(spark, data_dir, f"{ws.store.root}/stream")
-    return deliveries.read_log(spark, log_dir)
+    return deliveries.ingest(spark, data_dir, f"{ws.store.root}/stream")
 
 
 def stream_segment_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current segment table kept up to date from both feeds read as streams."""
-    return deliveries.current_segments(_log(spark, data_dir)).select(
+    return deliveries.current_segments(spark, _ingested(spark, data_dir)).select(
         "country", "segment_id", "first_delivered_at", "current_delivered_at",
         F.col("deliveries").cast("long"), "current_f85",
     )
@@ -25,13 +25,13 @@ def stream_segment_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reliability_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliable / low-confidence current segments per country, from the streamed feeds."""
-    return deliveries.reliability_counts(_log(spark, data_dir)).select(
+    return deliveries.reliability_counts(spark, _ingested(spark, data_dir)).select(
         "country", "ok", F.col("segments").cast("long")
     )
 
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily landing volumes per country from the streamed feeds, late rows in their own day."""
-    return deliveries.daily_windows(_log(spark, data_dir)).select(
+    return deliveries.daily_windows(spark, _ingested(spark, data_dir)).select(
         "country", "day", F.col("rows").cast("long"), F.col("ids").cast("long"), F.col("late").cast("long")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "limitwise") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE on, UI off)."""
+    """A session configured the way the jobs expect (UTC, AQE on, UI off, RocksDB stream state)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

@@ -1,12 +1,25 @@
 """Streaming intake of the segment feeds and the tables kept current from it.
 
 Both feeds are read as file streams (any arrival order, any batch split).
-Each micro-batch is written exactly once into a delivery log, one folder per
-batch id: a replayed batch after a restart overwrites its own folder, and the
-checkpoint makes the stream resume where it stopped. The current segment
-table, the reliability counts and the daily landing volumes are aggregates
-of that log, so late rows always land in their own day and an older delivery
-never replaces a newer one.
+Two chained, restartable streaming queries keep the tables, all state
+JVM-side in the state store (RocksDB as the session configures it):
+
+1. the delivery log: a stateful de-duplication on (country, segment_id,
+   delivery time) passes each distinct delivery exactly once, however often
+   or late its copies arrive, into `deliveries/` through the file sink, whose
+   commit log makes every micro-batch visible exactly once;
+2. the segment table: the delivery log read as a stream (already free of
+   repeats) feeds a streaming aggregation per (country, segment_id) in update
+   mode: first and current delivery, distinct deliveries, F85 and
+   reliability of the current delivery. Each micro-batch writes the new
+   state of the segments it changed to `segments/batch=N`, a folder owned by
+   the batch id and written with overwrite, so a replayed batch rewrites the
+   same rows.
+
+A micro-batch costs in proportion to its own rows; the checkpoints make both
+queries resume where they stopped. The current table is the latest state
+per segment over the batch folders; the reliability counts and daily
+volumes are aggregates of those tables.
 """
 
 from __future__ import annotations
@@ -16,10 +29,17 @@ from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions.numeric import nan_to_null
-from limitwise.operators.deliveries import LOG_KEY, current_table
 from limitwise.sources import feeds
 
 LATE_DAYS = 30
+DAY_US = 86_400_000_000
+DELIVERY_KEY = ["country", "segment_id", "delivered_us"]
+
+DELIVERY_SCHEMA = "country string, segment_id string, delivered_us long, measured_us long, f85 double, ok boolean"
+SEGMENT_STATE_SCHEMA = (
+    "country string, segment_id string, first_us long, current_us long, deliveries long, "
+    "current_f85 double, ok boolean, batch long"
+)
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -31,71 +51,111 @@ def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
 
 
 def unified_deliveries(india: DataFrame, thailand: DataFrame) -> DataFrame:
-    """Both feeds as (country, segment_id, delivered_at, measured_to, f85, ok)."""
+    """Both feeds as (country, segment_id, delivered_us, measured_us, f85, ok); times in UTC micros."""
     ind = india.select(
-        F.lit("India").alias("country"), F.col("DISSOLVE_ID").alias("segment_id"), "delivered_at", "measured_to",
+        F.lit("India").alias("country"), F.col("DISSOLVE_ID").alias("segment_id"),
+        F.unix_micros("delivered_at").alias("delivered_us"), F.unix_micros("measured_to").alias("measured_us"),
         nan_to_null(F.col("F85thPercentileSpeed")).alias("f85"),
         F.coalesce((F.col("ExcludeFromSpeedSPI") == 0) & (F.col("Sample_Size_Total") >= config.MIN_SAMPLE), F.lit(False)).alias("ok"),
     )
     tha = thailand.select(
-        F.lit("Thailand").alias("country"), F.col("OBJECTID").cast("string").alias("segment_id"), "delivered_at", "measured_to",
+        F.lit("Thailand").alias("country"), F.col("OBJECTID").cast("string").alias("segment_id"),
+        F.unix_micros("delivered_at").alias("delivered_us"), F.unix_micros("measured_to").alias("measured_us"),
         nan_to_null(F.col("F85thPercentileSpeed")).alias("f85"),
         F.coalesce((F.col("AnalysisStatus") == "Valid") & (F.col("SampleSizeTotal") >= config.MIN_SAMPLE), F.lit(False)).alias("ok"),
     )
     return ind.unionByName(tha)
 
 
+def new_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each distinct delivery once across all micro-batches (stateful de-duplication)."""
+    return deliveries.dropDuplicates(DELIVERY_KEY)
+
+
+def segment_states(log: DataFrame) -> DataFrame:
+    """Per segment, the state after all logged deliveries so far (streaming aggregation, update mode).
+
+    The log holds each delivery time of a segment once, so max_by picks the
+    latest delivery unambiguously.
+    """
+    return log.groupBy("country", "segment_id").agg(
+        F.min("delivered_us").alias("first_us"),
+        F.max("delivered_us").alias("current_us"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.max_by("f85", "delivered_us").alias("current_f85"),
+        F.max_by("ok", "delivered_us").alias("ok"),
+    )
+
+
 def ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> str:
-    """Run the intake stream until all present input is processed; returns the log folder.
+    """Run both intake queries until all present input is processed; returns `root`.
 
-    Restartable: progress lives in `root`/checkpoint, and each batch id owns
-    one log folder, so replaying a batch rewrites it instead of adding to it.
+    Restartable: progress and state live under `root`/checkpoints.
     """
-    log_dir = f"{root}/log"
-    stream = unified_deliveries(
+    source = unified_deliveries(
         feed_stream(spark, data_dir, feeds.INDIA_FEED, max_files),
         feed_stream(spark, data_dir, feeds.THAILAND_FEED, max_files),
     )
+    log_query = (
+        new_deliveries(source).writeStream.format("parquet")
+        .option("path", f"{root}/deliveries")
+        .option("checkpointLocation", f"{root}/checkpoints/deliveries")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    log_query.awaitTermination()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(LOG_KEY).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        counts = reliability_counts(read_log(spark, log_dir))
-        counts.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+    def write_states(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/segments/batch={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
+    log = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{root}/deliveries")
+    state_query = (
+        segment_states(log).writeStream.foreachBatch(write_states)
+        .option("checkpointLocation", f"{root}/checkpoints/segments")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return log_dir
+    state_query.awaitTermination()
+    return root
 
 
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All logged deliveries, each (country, segment_id, delivered_at) once."""
-    schema = (
-        "country string, segment_id string, delivered_at timestamp, measured_to timestamp, f85 double, ok boolean, batch long"
-    )
-    return spark.read.schema(schema).parquet(log_dir).drop("batch").dropDuplicates(LOG_KEY)
+def _read(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{name}")
 
 
-def current_segments(log: DataFrame) -> DataFrame:
-    """First/current delivery, distinct deliveries and current F85 per segment."""
-    return current_table(log)
+def current_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The current segment table: per segment, its state from the latest batch that changed it."""
+    states = _read(spark, root, "segments", SEGMENT_STATE_SCHEMA)
+    latest = states.groupBy("country", "segment_id").agg(
+        F.max_by(F.struct("first_us", "current_us", "deliveries", "current_f85", "ok"), "batch").alias("s")
+    )
+    return latest.select(
+        "country", "segment_id",
+        F.timestamp_micros("s.first_us").alias("first_delivered_at"),
+        F.timestamp_micros("s.current_us").alias("current_delivered_at"),
+        F.col("s.deliveries").alias("deliveries"),
+        F.col("s.current_f85").alias("current_f85"),
+        F.col("s.ok").alias("ok"),
+    )
 
 
-def reliability_counts(log: DataFrame) -> DataFrame:
+def reliability_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current segments per (country, ok), each segment by its latest delivery."""
-    latest = log.groupBy("country", "segment_id").agg(F.max_by("ok", "delivered_at").alias("ok"))
-    return latest.groupBy("country", "ok").agg(F.count(F.lit(1)).alias("segments"))
+    return current_segments(spark, root).groupBy("country", "ok").agg(F.count(F.lit(1)).alias("segments"))
 
 
-def daily_windows(log: DataFrame) -> DataFrame:
-    """Per (country, UTC day of delivered_at): distinct rows, distinct ids, late rows."""
-    late = (F.unix_micros("delivered_at") - F.unix_micros("measured_to")) > LATE_DAYS * 86_400_000_000
-    day = F.date_from_unix_date(F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
-    return log.withColumn("day", day).groupBy("country", "day").agg(
+def daily_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per (country, UTC day of delivery): distinct rows, distinct ids, late rows."""
+    rows = _read(spark, root, "deliveries", DELIVERY_SCHEMA)
+    late = (F.col("delivered_us") - F.col("measured_us")) > LATE_DAYS * DAY_US
+    day = F.date_from_unix_date(F.floor(F.col("delivered_us") / DAY_US).cast("int"))
+    return rows.groupBy("country", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("segment_id").alias("ids"),
         F.count_if(late).alias("late"),
