@@ -1,7 +1,8 @@
 """Profiling operators: bounds, schema, missing values, field summaries, histograms.
 
-All are single-pass aggregates (partial on the map side) over the input, or a
-long-form unpivot followed by one grouped aggregate.
+Most are single-pass aggregates (partial on the map side) over the input, or
+a long-form unpivot followed by one grouped aggregate; exact quartiles add a
+distributed ranking of the values.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 from limitwise import config
 from limitwise.functions import geometry as geo
+from limitwise.operators.ranking import exact_percentiles
 
 
 def feed_bounds(raw: DataFrame, table_name: str, geom: str = "geometry") -> DataFrame:
@@ -87,19 +89,28 @@ def long_values(df: DataFrame, table_name: str, fields: dict[str, Column]) -> Da
 
 
 def describe(long_df: DataFrame, keys: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear, or approximate), max of `value` per key."""
-    if approximate:
-        quart = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    else:
-        quart = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = long_df.groupBy(*keys).agg(
+    """count, mean, sample std, min, quartiles (linear, or approximate), max of `value` per key.
+
+    Exact quartiles come from distributed order statistics
+    (`exact_percentiles`), so no group is held in one task; the approximate
+    ones from a mergeable sketch in one aggregation pass.
+    """
+    moments = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quart.alias("_q"),
         F.max("value").alias("max"),
-    )
+    ]
+    if approximate:
+        agg = long_df.groupBy(*keys).agg(*moments, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    else:
+        # One row per group: the moments double as the percentile search's bounds.
+        grouped = long_df.groupBy(*keys).agg(*moments)
+        rows = grouped.collect()
+        stats = [{**r.asDict(), "_n": r["count"], "_a": r["min"], "_b": r["max"]} for r in rows]
+        quart = exact_percentiles(long_df, keys, "value", [0.25, 0.5, 0.75], group_stats=stats)
+        agg = long_df.sparkSession.createDataFrame(rows, grouped.schema).join(quart, list(keys), "left")
     return agg.select(
         *keys, "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),

@@ -9,6 +9,7 @@ partition, so it is small and bounded by the partition count, not the data).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,3 +44,103 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         .withColumn(name, (F.col("_start") + local + 1).cast("long"))
         .drop("_pid", "_start", "_mid")
     )
+
+
+HISTOGRAM_BUCKETS = 1024
+FINAL_SORT_CAP = 10_000
+
+
+def exact_percentiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    buckets: int | None = None,
+    cap: int | None = None,
+    group_stats: list | None = None,
+) -> DataFrame:
+    """Exact percentiles of `value` per key group, linear between order statistics.
+
+    Returns the keys plus `_q`, an array with one value per quantile; groups
+    without values give no row. For n values in ascending order x[0..n-1]
+    and quantile q, h = (n-1)q and the result weighs x[floor h] and
+    x[ceil h] as Spark's exact percentile does.
+
+    Each needed order statistic is found by narrowing a value interval:
+    one pass counts the interval's values in `buckets` equal-width buckets
+    per (group, rank) with map-side partial aggregation, and the bucket
+    holding the rank becomes the next interval (its own min and max, so
+    the values in it are exactly the bucket's). An interval of one distinct
+    value is resolved at once; one with at most `cap` values is sorted in a
+    last pass. No pass sorts the data and no group is gathered into one
+    task; the driver sees one row per (group, rank) per pass.
+
+    group_stats: the groups' (keys..., _n, _a, _b) = count, min, max rows when
+    the caller has them already; saves one pass.
+    """
+    spark = df.sparkSession
+    buckets = buckets or HISTOGRAM_BUCKETS
+    cap = cap or FINAL_SORT_CAP
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    stats = group_stats
+    if stats is None:
+        stats = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"), F.max("_v").alias("_b")
+        ).collect()
+    stats = [r for r in stats if r["_n"]]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in vals.schema.fields if f.name in keys)
+    target_schema = f"{schema}, _k long, _a double, _b double, _before long"
+
+    active: list[tuple] = []
+    answers: dict[tuple, float] = {}
+    for r in stats:
+        group = tuple(r[k] for k in keys)
+        for q in quantiles:
+            h = (r["_n"] - 1) * float(q)
+            for k in {math.floor(h), math.ceil(h)}:
+                if r["_a"] == r["_b"]:
+                    answers[(group, k)] = r["_a"]
+                elif (*group, k, r["_a"], r["_b"], 0) not in active:
+                    active.append((*group, k, r["_a"], r["_b"], 0))
+    small: list[tuple] = []
+    while active:
+        targets = spark.createDataFrame(active, target_schema)
+        cand = vals.join(targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+        idx = F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a")) * F.lit(float(buckets))).cast("int")
+        hist = cand.groupBy(*keys, "_k", "_before", F.least(idx, F.lit(buckets - 1)).alias("_bucket")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        )
+        # One window partition per (group, rank): at most `buckets` rows each.
+        w = Window.partitionBy(*keys, "_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.withColumn("_start", F.col("_before") + F.sum("_c").over(w) - F.col("_c"))
+        chosen = cum.filter((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_start") + F.col("_c"))).collect()
+        active = []
+        for r in chosen:
+            group = tuple(r[k] for k in keys)
+            if r["_lo"] == r["_hi"]:
+                answers[(group, r["_k"])] = r["_lo"]
+            elif r["_c"] <= cap:
+                small.append((*group, r["_k"], r["_lo"], r["_hi"], r["_start"]))
+            else:
+                active.append((*group, r["_k"], r["_lo"], r["_hi"], r["_start"]))
+    if small:
+        targets = spark.createDataFrame(small, target_schema)
+        cand = vals.join(targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+        picked = cand.groupBy(*keys, "_k", "_before").agg(F.sort_array(F.collect_list("_v")).alias("_s")).select(
+            *keys, "_k", F.element_at("_s", (F.col("_k") - F.col("_before") + 1).cast("int")).alias("_x")
+        )
+        for r in picked.collect():
+            answers[(tuple(r[k] for k in keys), r["_k"])] = r["_x"]
+
+    out = []
+    for r in stats:
+        group = tuple(r[k] for k in keys)
+        row = []
+        for q in quantiles:
+            h = (r["_n"] - 1) * float(q)
+            lo, hi = math.floor(h), math.ceil(h)
+            x_lo, x_hi = answers[(group, lo)], answers[(group, hi)]
+            row.append(x_lo if lo == hi else (hi - h) * x_lo + (h - lo) * x_hi)
+        out.append((*group, row))
+    return spark.createDataFrame(out, f"{schema}, _q array<double>")

@@ -9,6 +9,7 @@ from limitwise import config
 from limitwise.functions import geometry as geo
 from limitwise.functions.numeric import parse_decimal
 from limitwise.operators import profiling
+from limitwise.operators.ranking import exact_percentiles
 from limitwise.plans.landing_reports import CURRENT_SEGMENTS_CTE
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
@@ -123,7 +124,8 @@ def sample_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample sizes clipped at their 99th percentile, in 50 equal bins."""
     landed = Workspace.of(spark, data_dir).landed()
     present = landed.select(F.col("sample_size").alias("value")).filter(F.col("value").isNotNull())
-    stats = present.agg(F.min("value").alias("_lo"), F.percentile("value", 0.99).alias("_hi"))
+    p99 = exact_percentiles(present.withColumn("_all", F.lit(0)), ["_all"], "value", [0.99])
+    stats = present.agg(F.min("value").alias("_lo")).crossJoin(p99.select(F.col("_q")[0].alias("_hi")))
     clipped = present.crossJoin(F.broadcast(stats.select("_hi"))).select(
         F.least(F.col("value"), F.col("_hi")).alias("value")
     )
