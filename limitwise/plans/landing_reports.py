@@ -263,3 +263,80 @@ SELECT CAST((SELECT count(*) FROM a) AS BIGINT) AS ids_in, CAST((SELECT count(*)
        CASE WHEN least((SELECT count(*) FROM a), (SELECT count(*) FROM b)) > 0
             THEN 100.0 * (SELECT n FROM c) / least((SELECT count(*) FROM a), (SELECT count(*) FROM b)) ELSE 0.0 END AS overlap_pct
 """
+
+# DuckDB statements of the per-row harmonisation of each feed: every row kept,
+# the rank rescale decided over all rows of the feed.
+HARMONISED_INDIA_SQL = r"""
+WITH r AS (SELECT max(CASE WHEN NOT isnan(RankedPercentile) THEN RankedPercentile END) AS m FROM road_segments_in)
+SELECT DISSOLVE_ID AS segment_id, class AS road_class,
+  CASE WHEN regexp_full_match(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g'),
+                              '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       THEN CAST(regexp_replace(SpeedLimit, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS speed_limit,
+  CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END AS f85,
+  CAST(Sample_Size_Total AS DOUBLE) AS sample_size,
+  (CASE WHEN isnan(Shape_Length) THEN NULL ELSE Shape_Length END) / 1000.0 AS road_length_km,
+  CASE WHEN isnan(UrbanPC) THEN NULL ELSE UrbanPC END AS urban_pc,
+  ExcludeFromSpeedSPI AS exclude_flag,
+  (CASE WHEN isnan(RankedPercentile) THEN NULL ELSE RankedPercentile END)
+    * (CASE WHEN (SELECT m FROM r) <= 1.0 THEN 100.0 ELSE 1.0 END) AS rank_pct,
+  delivered_at
+FROM road_segments_in
+"""
+
+HARMONISED_THAILAND_SQL = """
+WITH r AS (SELECT max(CASE WHEN NOT isnan(RankedPercentile) THEN RankedPercentile END) AS m FROM road_segments_th)
+SELECT CAST(OBJECTID AS VARCHAR) AS segment_id, RoadClass AS road_class,
+  CASE WHEN isnan(SpeedLimit) THEN NULL ELSE SpeedLimit END AS speed_limit,
+  CASE WHEN isnan(F85thPercentileSpeed) THEN NULL ELSE F85thPercentileSpeed END AS f85,
+  CAST(SampleSizeTotal AS DOUBLE) AS sample_size,
+  (CASE WHEN isnan(Shape_Length) THEN NULL ELSE Shape_Length END) / 1000.0 AS road_length_km,
+  CASE WHEN LandUse = 'URBAN' THEN 1.0 ELSE 0.0 END AS urban_pc,
+  AnalysisStatus AS analysis_status,
+  (CASE WHEN isnan(RankedPercentile) THEN NULL ELSE RankedPercentile END)
+    * (CASE WHEN (SELECT m FROM r) <= 1.0 THEN 100.0 ELSE 1.0 END) AS rank_pct,
+  delivered_at
+FROM road_segments_th
+"""
+
+# DuckDB statement of the rank rescale decision over the current rows of each feed.
+RANK_RESCALE_SQL = """
+WITH cur AS (
+  SELECT 'India' AS country, RankedPercentile AS r FROM road_segments_in
+  QUALIFY row_number() OVER (PARTITION BY DISSOLVE_ID ORDER BY delivered_at DESC) = 1
+  UNION ALL
+  SELECT 'Thailand', RankedPercentile FROM road_segments_th
+  QUALIFY row_number() OVER (PARTITION BY OBJECTID ORDER BY delivered_at DESC) = 1
+), v AS (SELECT country, CASE WHEN isnan(r) THEN NULL ELSE r END AS r FROM cur)
+SELECT country, max(r) AS max_raw, CASE WHEN max(r) <= 1.0 THEN 100.0 ELSE 1.0 END AS factor,
+       CAST(count(r) AS BIGINT) AS non_null
+FROM v GROUP BY country
+"""
+
+# DuckDB statement of the country detection from the vertex bounds of each feed.
+DETECTED_COUNTRY_SQL = """
+WITH v AS (
+  SELECT 'road_segments_in' AS table_name, unnest(geometry) AS p FROM road_segments_in
+  UNION ALL
+  SELECT 'road_segments_th', unnest(geometry) FROM road_segments_th
+), b AS (
+  SELECT table_name, min(p.lon) AS min_lon, max(p.lon) AS max_lon, min(p.lat) AS min_lat, max(p.lat) AS max_lat
+  FROM v GROUP BY table_name
+)
+SELECT table_name, min_lon, max_lon, min_lat, max_lat,
+  CASE
+    WHEN min_lon >= 68 AND max_lon <= 97 AND min_lat >= 8 AND max_lat <= 37 THEN 'India'
+    WHEN min_lon >= 97 AND max_lon <= 106 AND min_lat >= 5 AND max_lat <= 21 THEN 'Thailand'
+    WHEN (min_lon + max_lon) / 2 BETWEEN 68 AND 97 AND (min_lat + max_lat) / 2 BETWEEN 8 AND 37 THEN 'India'
+    WHEN (min_lon + max_lon) / 2 BETWEEN 97 AND 106 AND (min_lat + max_lat) / 2 BETWEEN 5 AND 21 THEN 'Thailand'
+  END AS country
+FROM b
+"""
+
+# DuckDB statement of the sorted list of countries that get map layers.
+LAYER_COUNTRIES_SQL = """
+WITH c AS (
+  SELECT DISTINCT 'India' AS country FROM road_segments_in
+  UNION SELECT DISTINCT 'Thailand' FROM road_segments_th
+)
+SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS position, country FROM c
+"""

@@ -205,3 +205,31 @@ SELECT country, measured_to, CAST(count(*) AS BIGINT) AS rows, max(lag_days) AS
        CAST(count(*) FILTER (WHERE lag_days > 30) AS BIGINT) AS late
 FROM l GROUP BY country, measured_to
 """
+
+
+# DuckDB statement of the missing-value counts: (table, column, is it double),
+# NULL counting as missing everywhere and NaN in double columns.
+_FEED_COLUMNS = [
+    ("road_segments_in", "DISSOLVE_ID", False), ("road_segments_in", "class", False),
+    ("road_segments_in", "SpeedLimit", False), ("road_segments_in", "F85thPercentileSpeed", True),
+    ("road_segments_in", "Sample_Size_Total", False), ("road_segments_in", "SampleSize_avg", True),
+    ("road_segments_in", "ExcludeFromSpeedSPI", False), ("road_segments_in", "UrbanPC", True),
+    ("road_segments_in", "RankedPercentile", True), ("road_segments_in", "Shape_Length", True),
+    ("road_segments_in", "RoadLength", True), ("road_segments_in", "PercentOverLimit", True),
+    ("road_segments_in", "StreetImageLink", False), ("road_segments_in", "geometry", False),
+    ("road_segments_in", "measured_to", False), ("road_segments_in", "delivered_at", False),
+    ("road_segments_th", "OBJECTID", False), ("road_segments_th", "RoadClass", False),
+    ("road_segments_th", "SpeedLimit", True), ("road_segments_th", "F85thPercentileSpeed", True),
+    ("road_segments_th", "SampleSizeTotal", False), ("road_segments_th", "SampleSize_avg", True),
+    ("road_segments_th", "AnalysisStatus", False), ("road_segments_th", "LandUse", False),
+    ("road_segments_th", "RankedPercentile", True), ("road_segments_th", "Shape_Length", True),
+    ("road_segments_th", "RoadLength", True), ("road_segments_th", "PercentOverLimit", True),
+    ("road_segments_th", "StreetImageLink", False), ("road_segments_th", "ProvinceCode", False),
+    ("road_segments_th", "geometry", False), ("road_segments_th", "measured_to", False),
+    ("road_segments_th", "delivered_at", False),
+]
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL{f' OR isnan(\"{c}\")' if d else ''}) AS BIGINT) AS missing FROM {t}"
+    for t, c, d in _FEED_COLUMNS
+)

@@ -30,6 +30,12 @@ CASES = {
     "long_share": (pr.long_share, pr.LONG_SHARE_SQL),
     "layer_bounds": (pr.layer_bounds, pr.LAYER_BOUNDS_SQL),
     "lag_profile": (pr.delivery_lag_profile, pr.DELIVERY_LAG_SQL),
+    "harmonised_india": (lr.harmonise_india, lr.HARMONISED_INDIA_SQL),
+    "harmonised_thailand": (lr.harmonise_thailand, lr.HARMONISED_THAILAND_SQL),
+    "rank_rescale": (lr.rescale_rank, lr.RANK_RESCALE_SQL),
+    "detected_country": (lr.detect_country, lr.DETECTED_COUNTRY_SQL),
+    "layer_countries": (lr.layer_countries, lr.LAYER_COUNTRIES_SQL),
+    "null_counts": (pr.null_counts, pr.NULL_COUNTS_SQL),
 }
 
 
