@@ -1,25 +1,29 @@
-"""Weight sensitivity of the top-share ranking, in one pass per selection level.
+"""Weight sensitivity of the top-share ranking.
 
-Scores under every weight variant are computed in-row as an array (no
-variant × segment join). The top set of a variant is defined by a cutoff
-score and, among rows at that score, a cutoff position in (country,
-segment_id) order. Both are found by histograms:
+Scores under every weight variant are computed in-row as an array of
+integer keys (no variant × segment join). The top set of a variant is the
+rows above a cutoff score plus, among the rows at that score, those up to a
+cutoff (country, segment_id) in tie order. Both are found without sorting
+the table:
 
 1. counts per (variant, score): scores have at most 1,001 values plus NULL,
-   so this aggregate is tiny; the cutoff score and how many tied rows to take
-   follow from a running sum per variant;
-2. among the tied rows, the k-th smallest position is found by refining a
-   bucket histogram of positions (1,024 buckets per level), so no tie group
-   is ever sorted in one task, however large.
-
-Membership is then a row-local comparison against the (variant, cutoff
-score, cutoff position) table, which has one row per variant.
+   so this aggregate is tiny; the cutoff score, how many tied rows there are
+   and how many of them to take follow from a running sum per variant;
+2. for a variant with at most TIE_SORT_CAP tied rows, those rows alone are
+   sorted (one bounded group per variant) and the k-th key is read off;
+3. only a variant with more ties falls back to exact global positions
+   (range partitioning) refined by bucket histograms of positions, so no
+   tie group is ever sorted in one task, however large.
+
+Membership is then a row-local comparison against one (cutoff score,
+country, segment_id) triple per variant. The per-segment flags are written
+once under the checkpoint folder, so the reports over them read a column.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +31,10 @@ from pyspark.sql import functions as F
 from limitwise import config
 from limitwise.functions.numeric import round_half_even
 from limitwise.operators.ranking import global_positions
+from limitwise.session import new_run_folder
 
-BUCKETS_PER_LEVEL = 1024
+BUCKETS_PER_LEVEL = 65536
+TIE_SORT_CAP = 100_000
 NULL_SCORE_KEY = -1
 
 
@@ -77,102 +83,148 @@ def score_keys(weight_sets: list[dict[str, float]]) -> Column:
     return F.array(*keys)
 
 
-def _exploded(keyed: DataFrame) -> DataFrame:
-    return keyed.select("pos", F.posexplode("keys").alias("variant", "key"))
+def _exploded(df: DataFrame, *cols: str) -> DataFrame:
+    return df.select(*cols, F.posexplode("keys").alias("variant", "key"))
 
 
-def select_cutoffs(keyed: DataFrame, n_top: int, n_variants: int) -> list[tuple[int, int, int]]:
-    """(variant, cutoff key, cutoff position) per variant; bounded by the variant count.
-
-    keyed: rows with `pos` (1..N, tie order) and `keys` (array of score keys).
-    """
-    hist = _exploded(keyed).groupBy("variant", "key").agg(F.count(F.lit(1)).alias("c"))
+def _cut_rows(keys_df: DataFrame, n_top: int) -> list:
+    """Per variant: cutoff key, tied rows at it, and how many of them (k) are in the top set."""
+    hist = _exploded(keys_df).groupBy("variant", "key").agg(F.count(F.lit(1)).alias("c"))
+    # One window partition per variant: at most 1,002 distinct scores each.
     w = Window.partitionBy("variant").orderBy(F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per (variant, distinct score): at most variants × 1,002 rows.
     cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn("before", F.col("cum") - F.col("c"))
-    cut = cum.filter((F.col("before") < n_top) & (F.col("cum") >= n_top)).select(
-        "variant", "key", (F.lit(n_top) - F.col("before")).alias("k")
-    )
-    cut_rows = {r["variant"]: (r["key"], r["k"]) for r in cut.collect()}
-    # Per variant: current position range [lo, hi] holding the k-th tied row.
-    state = {v: (cut_rows[v][0], cut_rows[v][1], 1, None) for v in cut_rows}
-    total = keyed.agg(F.max("pos")).first()[0] or 0
-    for v in state:
-        key, k, lo, _ = state[v]
-        state[v] = (key, k, 1, total)
-    width = max(1, math.ceil(total / BUCKETS_PER_LEVEL))
-    while True:
-        bounds = keyed.sparkSession.createDataFrame(
-            [(v, s[0], s[2], s[3]) for v, s in state.items()], "variant int, cut_key int, lo long, hi long"
-        )
-        ties = _exploded(keyed).join(F.broadcast(bounds), "variant").filter(
-            (F.col("key") == F.col("cut_key")) & (F.col("pos") >= F.col("lo")) & (F.col("pos") <= F.col("hi"))
+    return cum.filter((F.col("before") < n_top) & (F.col("cum") >= n_top)).select(
+        "variant", "key", "c", (F.lit(n_top) - F.col("before")).alias("k")
+    ).collect()
+
+
+def _kth_tied_by_sort(keys_df: DataFrame, cuts: list) -> dict[int, tuple[str, str]]:
+    """(country, segment_id) of the k-th tied row per variant, sorting only the tied rows.
+
+    Each row emits only the variants in which it sits exactly at the cutoff
+    score, so the pass carries a handful of pairs per row, not one per variant.
+    """
+    spark = keys_df.sparkSession
+    bounds = spark.createDataFrame([(r["variant"], r["k"]) for r in cuts], "variant int, k long")
+    tied_in = F.array_compact(F.array(*[
+        F.when(F.col("keys")[r["variant"]] == F.lit(r["key"]), F.lit(r["variant"])) for r in cuts
+    ]))
+    ties = keys_df.select("country", "segment_id", F.explode(tied_in).alias("variant")).join(F.broadcast(bounds), "variant")
+    picked = ties.groupBy("variant", "k").agg(
+        F.sort_array(F.collect_list(F.struct("country", "segment_id"))).alias("s")
+    ).select("variant", F.element_at("s", F.col("k").cast("int")).alias("t"))
+    return {r["variant"]: (r["t"]["country"], r["t"]["segment_id"]) for r in picked.collect()}
+
+
+def _kth_tied_by_position(keys_df: DataFrame, cuts: list) -> dict[int, tuple[str, str]]:
+    """As `_kth_tied_by_sort` for tie groups of any size, through exact global positions."""
+    spark = keys_df.sparkSession
+    keyed = global_positions(keys_df, [F.col("country").asc(), F.col("segment_id").asc()], "pos")
+    n_rows = keyed.count()
+    # Per variant: the k-th tied row (in position order) lies in positions [lo, hi].
+    state = {r["variant"]: (r["key"], r["k"], 1, n_rows) for r in cuts}
+    while any(lo < hi for _, _, lo, hi in state.values()):
+        bounds = spark.createDataFrame(
+            [(v, key, k, lo, max(1, -(-(hi - lo + 1) // BUCKETS_PER_LEVEL))) for v, (key, k, lo, hi) in state.items()],
+            "variant int, cut_key int, k long, lo long, width long",
         )
-        bucket_hist = ties.groupBy("variant", ((F.col("pos") - F.col("lo")) / width).cast("long").alias("b")).agg(
-            F.count(F.lit(1)).alias("c")
+        ties = _exploded(keyed, "pos").join(F.broadcast(bounds), "variant").filter(
+            (F.col("key") == F.col("cut_key")) & (F.col("pos") >= F.col("lo"))
         )
-        rows = bucket_hist.collect()
-        per_variant: dict[int, list] = {}
-        for r in rows:
-            per_variant.setdefault(r["variant"], []).append((r["b"], r["c"]))
-        new_state = {}
-        for v, (key, k, lo, hi) in state.items():
-            seen = 0
-            for b, c in sorted(per_variant.get(v, [])):
-                if seen + c >= k:
-                    blo = lo + b * width
-                    new_state[v] = (key, k - seen, blo, min(hi, blo + width - 1))
-                    break
-                seen += c
-        state = new_state
-        if width == 1:
-            break
-        width = max(1, math.ceil(width / BUCKETS_PER_LEVEL))
-    return [(v, s[0], s[2]) for v, s in sorted(state.items())]
-
-
-def membership(cutoffs: list[tuple[int, int, int]]) -> Column:
-    """Array of booleans: is the row in each variant's top set."""
+        bucket = F.floor((F.col("pos") - F.col("lo")) / F.col("width")).alias("b")
+        per_bucket = ties.groupBy("variant", "k", "lo", "width", bucket).agg(F.count(F.lit(1)).alias("c"))
+        # One window partition per variant: at most BUCKETS_PER_LEVEL buckets each.
+        wb = Window.partitionBy("variant").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        chosen = per_bucket.withColumn("cum", F.sum("c").over(wb)).filter(
+            (F.col("cum") - F.col("c") < F.col("k")) & (F.col("cum") >= F.col("k"))
+        ).collect()
+        for r in chosen:
+            key = state[r["variant"]][0]
+            start = r["lo"] + r["b"] * r["width"]
+            state[r["variant"]] = (key, r["k"] - (r["cum"] - r["c"]), start, start + r["width"] - 1)
+    spots = spark.createDataFrame([(v, lo) for v, (_, _, lo, _) in state.items()], "variant int, pos long")
+    rows = keyed.join(F.broadcast(spots), "pos").select("variant", "country", "segment_id").collect()
+    return {r["variant"]: (r["country"], r["segment_id"]) for r in rows}
+
+
+def select_cutoffs(keys_df: DataFrame, n_top: int, tie_sort_cap: int | None = None) -> list[tuple[int, int, str, str]]:
+    """(variant, cutoff key, country, segment_id) per variant: the last top-set row in tie order.
+
+    keys_df: rows with country, segment_id and `keys` (array of score keys).
+    """
+    cap = TIE_SORT_CAP if tie_sort_cap is None else tie_sort_cap
+    cuts = _cut_rows(keys_df, n_top)
+    small = [r for r in cuts if r["c"] <= cap]
+    large = [r for r in cuts if r["c"] > cap]
+    last = _kth_tied_by_sort(keys_df, small) if small else {}
+    if large:
+        last.update(_kth_tied_by_position(keys_df, large))
+    cut_key = {r["variant"]: r["key"] for r in cuts}
+    return [(v, cut_key[v], *last[v]) for v in sorted(cut_key)]
+
+
+def membership(cutoffs: list[tuple[int, int, str, str]]) -> Column:
+    """Array of booleans: is the row in each variant's top set (above the cutoff, or tied and not after it)."""
     flags = []
-    for v, key, pos in cutoffs:
+    for v, key, country, segment_id in cutoffs:
         k = F.col("keys")[v]
-        flags.append((k > F.lit(key)) | ((k == F.lit(key)) & (F.col("pos") <= F.lit(pos))))
+        not_after = (F.col("country") < F.lit(country)) | (
+            (F.col("country") == F.lit(country)) & (F.col("segment_id") <= F.lit(segment_id))
+        )
+        flags.append((k > F.lit(key)) | ((k == F.lit(key)) & not_after))
     return F.array(*flags)
 
 
-def sensitivity(features: DataFrame, share: float = config.TOP_SHARE) -> tuple[DataFrame, int, int]:
-    """Per reliable segment: its position, score keys and top-set flags per weight set.
+@dataclass(frozen=True)
+class Sensitivity:
+    """Per-segment rows (country, segment_id, keys, member; index 0 the
+    baseline), the top-set size and the number of variants."""
+
+    rows: DataFrame
+    n_top: int
+    n_variants: int
+
 
-    Index 0 is the baseline, 1.. the variants. Returns (rows, n_top, n_variants).
-    The rows are checkpointed, since every report over them re-reads them.
+def sensitivity(features: DataFrame, share: float = config.TOP_SHARE, tie_sort_cap: int | None = None) -> Sensitivity:
+    """Score keys and top-set flags of every reliable segment under every weight set.
+
+    The score keys and then the flags are written once as tables under the
+    session's checkpoint folder: the cutoff passes read the stored keys
+    instead of recomputing 85 scores per row (which also keeps each stage's
+    generated code small), and the reports read the stored flags.
     """
+    spark = features.sparkSession
     variants = weight_variants()
     weight_sets = [dict(config.BASE_WEIGHTS)] + variants
-    base = features.select("country", "segment_id", *config.BASE_WEIGHTS, "confidence")
-    positioned = global_positions(base, [F.col("country").asc(), F.col("segment_id").asc()], "pos")
-    keyed = positioned.select("country", "segment_id", "pos", score_keys(weight_sets).alias("keys")).checkpoint(eager=True)
-    n_rows = keyed.count()
+    folder = new_run_folder(spark, "sensitivity")
+    features.select("country", "segment_id", score_keys(weight_sets).alias("keys")).write.parquet(f"{folder}/keys")
+    keys_df = spark.read.parquet(f"{folder}/keys")
+    n_rows = keys_df.count()
     n_top = max(1, int(round(n_rows * share))) if n_rows > 0 else 1
-    cutoffs = select_cutoffs(keyed, n_top, len(weight_sets)) if n_rows > 0 else []
-    flagged = keyed.withColumn("member", membership(cutoffs)) if cutoffs else keyed.withColumn(
-        "member", F.array_repeat(F.lit(False), len(weight_sets))
-    )
-    return flagged, n_top, len(variants)
+    if n_rows > 0:
+        flagged = keys_df.withColumn("member", membership(select_cutoffs(keys_df, n_top, tie_sort_cap)))
+    else:
+        flagged = keys_df.withColumn("member", F.array_repeat(F.lit(False), len(weight_sets)))
+    flagged.write.parquet(f"{folder}/flags")
+    return Sensitivity(spark.read.parquet(f"{folder}/flags"), n_top, len(variants))
 
 
-def overlaps(flagged: DataFrame, n_top: int) -> DataFrame:
+def overlaps(result: Sensitivity) -> DataFrame:
     """(variant, overlap, overlap_pct) for variants 1..; overlap with the baseline top set."""
-    both = flagged.select(
+    both = result.rows.select(
         F.posexplode(F.transform("member", lambda m: m & F.col("member")[0])).alias("variant", "both")
     ).filter(F.col("variant") > 0)
     agg = both.groupBy("variant").agg(F.count_if("both").alias("overlap"))
     return agg.select(
-        F.col("variant").cast("int"), F.col("overlap").cast("long"), (100.0 * F.col("overlap") / n_top).alias("overlap_pct")
+        F.col("variant").cast("int"),
+        F.col("overlap").cast("long"),
+        (100.0 * F.col("overlap") / result.n_top).alias("overlap_pct"),
     )
 
 
-def flips(flagged: DataFrame) -> DataFrame:
+def flips(result: Sensitivity) -> DataFrame:
     """(country, segment_id, flips): variants whose membership differs from the baseline; only > 0."""
-    n = F.size("member")
-    differs = F.filter(F.sequence(F.lit(1), n - 1), lambda i: F.col("member")[i] != F.col("member")[0])
-    return flagged.select("country", "segment_id", F.size(differs).cast("int").alias("flips")).filter("flips > 0")
+    differs = F.filter(
+        F.sequence(F.lit(1), F.size("member") - 1), lambda i: F.col("member")[i] != F.col("member")[0]
+    )
+    return result.rows.select("country", "segment_id", F.size(differs).cast("int").alias("flips")).filter("flips > 0")

@@ -42,12 +42,11 @@ def scoring_run(spark: SparkSession, data_dir: str, root: str, stop_after: str |
     if not store.is_complete("scores"):
         store.write("scores", scoring.score_segments(feats))
     if not store.is_complete("sensitivity_summary"):
-        flagged, n_top, n_variants = sensitivity.sensitivity(feats)
-        over = sensitivity.overlaps(flagged, n_top)
-        summary = over.agg(F.avg("overlap_pct").alias("a")).select(
+        result = sensitivity.sensitivity(feats)
+        summary = sensitivity.overlaps(result).agg(F.avg("overlap_pct").alias("a")).select(
             F.coalesce(F.col("a"), F.lit(100.0)).alias("average_overlap_pct"),
-            F.lit(n_variants).cast("int").alias("n_variants"),
-            F.lit(n_top).cast("long").alias("n_top"),
+            F.lit(result.n_variants).cast("int").alias("n_variants"),
+            F.lit(result.n_top).cast("long").alias("n_top"),
         )
         store.write("sensitivity_summary", summary.coalesce(1), fmt="json")
     if stop_after == "scores":

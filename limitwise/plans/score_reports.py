@@ -15,8 +15,8 @@ from limitwise.plans.tables import Workspace
 SCORE_COLUMNS = ["country", "segment_id", "score", "risk_tier"]
 
 
-def _sensitivity(ws: Workspace):
-    """Checkpointed per-segment variant flags, the top-set size and variant count (memoised)."""
+def _sensitivity(ws: Workspace) -> sensitivity.Sensitivity:
+    """Per-segment variant flags, written once, with the top-set size and variant count (memoised)."""
     cached = getattr(ws, "_sensitivity_cache", None)
     if cached is None:
         cached = sensitivity.sensitivity(ws.features())
@@ -57,8 +57,9 @@ def corr_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
-    flagged, n_top, n_variants = _sensitivity(ws)
-    over = sensitivity.overlaps(flagged, n_top)
+    result = _sensitivity(ws)
+    n_top, n_variants = result.n_top, result.n_variants
+    over = sensitivity.overlaps(result)
     corr = corr_rank(spark, data_dir).select(F.col("correlation").alias("correlation_with_ranked_percentile"))
     avg = over.agg(F.avg("overlap_pct").alias("a"))
     return avg.crossJoin(corr).select(
@@ -130,22 +131,19 @@ def top10_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline top 20 % of reliable segments by score (NULL last, ties by key)."""
     ws = Workspace.of(spark, data_dir)
-    flagged, _, _ = _sensitivity(ws)
-    members = flagged.filter(F.col("member")[0]).select("country", "segment_id")
+    members = _sensitivity(ws).rows.filter(F.col("member")[0]).select("country", "segment_id")
     return members.join(ws.scored().select("country", "segment_id", "score"), ["country", "segment_id"])
 
 
 def variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weight variant, the share of the baseline top set it keeps."""
     ws = Workspace.of(spark, data_dir)
-    flagged, n_top, _ = _sensitivity(ws)
-    return sensitivity.overlaps(flagged, n_top)
+    return sensitivity.overlaps(_sensitivity(ws))
 
 
 def flip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, in how many variants its top-set membership differs from the baseline."""
-    flagged, _, _ = _sensitivity(Workspace.of(spark, data_dir))
-    return sensitivity.flips(flagged)
+    return sensitivity.flips(_sensitivity(Workspace.of(spark, data_dir)))
 
 
 def zone_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from limitwise import config
-from limitwise.operators.sensitivity import weight_variants
+from limitwise.operators.sensitivity import sensitivity, weight_variants
 from limitwise.plans import score_reports as sr
 from limitwise.plans.tables import Workspace
 
@@ -61,3 +61,21 @@ def test_weight_grid_has_84_variants_summing_to_one():
     assert len(variants) == 84
     assert all(abs(sum(v.values()) - 1.0) < 1e-9 and min(v.values()) >= 0 for v in variants)
     assert dict(config.BASE_WEIGHTS) not in variants
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_large_tie_path_gives_the_same_top_sets(spark, data_root, folder):
+    """With the tie-sort cap at 0 every variant takes the global-position path."""
+    data_dir = str(data_root / folder)
+    feats = Workspace.of(spark, data_dir).features()
+    cols = ["country", "segment_id", *config.BASE_WEIGHTS, "confidence"]
+    pdf = feats.select(*cols).toPandas().astype({c: "float64" for c in cols[2:]})
+    sets, n = _top_sets(pdf, [dict(config.BASE_WEIGHTS)] + weight_variants())
+    result = sensitivity(feats, tie_sort_cap=0)
+    assert result.n_top == n
+    got = [set() for _ in sets]
+    for r in result.rows.select("country", "segment_id", "member").collect():
+        for v, flag in enumerate(r.member):
+            if flag:
+                got[v].add((r.country, r.segment_id))
+    assert got == sets
