@@ -27,7 +27,7 @@ UNIFIED_COLUMNS = [
     "ok",
     "delivered_at",
 ]
-PASS_THROUGH = ["exclude_flag", "analysis_status", "percent_over", "link", "geometry", "measured_to"]
+PASS_THROUGH = ["exclude_flag", "analysis_status", "percent_over", "link", "province_id", "geometry", "measured_to"]
 
 
 def current_deliveries(raw: DataFrame, id_col: str) -> DataFrame:
@@ -77,7 +77,8 @@ def _with_rank(df: DataFrame, factor: DataFrame | None = None) -> DataFrame:
     ).drop("_rank_factor")
 
 
-def _india_columns() -> dict[str, Column]:
+def india_columns() -> dict[str, Column]:
+    """Unified columns of an India feed row (no rank: its rescale is decided over a table)."""
     return {
         "country": F.lit("India"),
         "segment_id": F.col("DISSOLVE_ID"),
@@ -91,10 +92,12 @@ def _india_columns() -> dict[str, Column]:
         "analysis_status": F.lit(None).cast("string"),
         "percent_over": nan_to_null(F.col("PercentOverLimit")),
         "link": F.col("StreetImageLink"),
+        "province_id": F.lit(None).cast("int"),
     }
 
 
-def _thailand_columns() -> dict[str, Column]:
+def thailand_columns() -> dict[str, Column]:
+    """Unified columns of a Thailand feed row (no rank: its rescale is decided over a table)."""
     return {
         "country": F.lit("Thailand"),
         "segment_id": F.col("OBJECTID").cast("string"),
@@ -108,6 +111,7 @@ def _thailand_columns() -> dict[str, Column]:
         "analysis_status": F.col("AnalysisStatus"),
         "percent_over": nan_to_null(F.col("PercentOverLimit")),
         "link": F.col("StreetImageLink"),
+        "province_id": F.col("ProvinceCode"),
     }
 
 
@@ -119,14 +123,14 @@ def reliable_flag(country: Column) -> Column:
 
 def harmonise_india(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
     """Every India row in unified names; the rank rescale is decided over `raw` unless given."""
-    cols = _india_columns()
+    cols = india_columns()
     out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 
 
 def harmonise_thailand(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
     """Every Thailand row in unified names; the rank rescale is decided over `raw` unless given."""
-    cols = _thailand_columns()
+    cols = thailand_columns()
     out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 

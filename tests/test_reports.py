@@ -230,3 +230,25 @@ def test_scoring_run_resumes_after_stops(spark, data_root):
     direct = sr.score_segments(spark, data_dir)
     assert resumed.exceptAll(direct).count() == 0 and direct.exceptAll(resumed).count() == 0
     assert resumed.count() == resumed.select("country", "segment_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_score_spread_by_class(spark, data_root, folder):
+    from limitwise.plans import audit_reports as ar
+
+    data_dir = str(data_root / folder)
+    scored = Workspace.of(spark, data_dir).scored().select("country", "road_class", "score", "risk_tier").toPandas()
+    got = {(r.country, r.road_class): r for r in ar.score_by_class_country(spark, data_dir).collect()}
+    groups = scored.groupby(["country", "road_class"], dropna=False)
+    assert len(got) == groups.ngroups
+    for (country, cls), grp in groups:
+        r = got[(country, None if pd.isna(cls) else cls)]
+        assert r.segments == len(grp)
+        present = grp.score.dropna()
+        if len(present):
+            assert r.mean_score == pytest.approx(present.mean(), rel=1e-12)
+            assert r.p50_score == pytest.approx(np.percentile(present, 50), rel=1e-12)
+            assert r.p90_score == pytest.approx(np.percentile(present, 90), rel=1e-12)
+        else:
+            assert r.p50_score is None
+        assert r.high_pct == _half_even(100.0 * (grp.risk_tier == config.TIER_HIGH).sum() / len(grp), 2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from agreement import duck, rows_of, same_rows, spark_rows
+from limitwise.plans import audit_reports as ar
 from limitwise.plans import feature_reports as fr
 from limitwise.plans import landing_reports as lr
 from limitwise.plans import profile_reports as pr
@@ -36,6 +37,8 @@ CASES = {
     "detected_country": (lr.detect_country, lr.DETECTED_COUNTRY_SQL),
     "layer_countries": (lr.layer_countries, lr.LAYER_COUNTRIES_SQL),
     "null_counts": (pr.null_counts, pr.NULL_COUNTS_SQL),
+    "province_load": (ar.province_load, ar.PROVINCE_LOAD_SQL),
+    "redelivery_changes": (ar.redelivery_changes, ar.REDELIVERY_CHANGES_SQL),
 }
 
 
