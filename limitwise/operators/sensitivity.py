@@ -177,8 +177,8 @@ def membership(cutoffs: list[tuple[int, int, str, str]]) -> Column:
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """Per-segment rows (country, segment_id, keys, member; index 0 the
-    baseline), the top-set size and the number of variants."""
+    """Per-segment rows (country, segment_id, member; index 0 the baseline),
+    the top-set size and the number of variants."""
 
     rows: DataFrame
     n_top: int
@@ -202,10 +202,10 @@ def sensitivity(features: DataFrame, share: float = config.TOP_SHARE, tie_sort_c
     n_rows = keys_df.count()
     n_top = max(1, int(round(n_rows * share))) if n_rows > 0 else 1
     if n_rows > 0:
-        flagged = keys_df.withColumn("member", membership(select_cutoffs(keys_df, n_top, tie_sort_cap)))
+        member = membership(select_cutoffs(keys_df, n_top, tie_sort_cap))
     else:
-        flagged = keys_df.withColumn("member", F.array_repeat(F.lit(False), len(weight_sets)))
-    flagged.write.parquet(f"{folder}/flags")
+        member = F.array_repeat(F.lit(False), len(weight_sets))
+    keys_df.select("country", "segment_id", member.alias("member")).write.parquet(f"{folder}/flags")
     return Sensitivity(spark.read.parquet(f"{folder}/flags"), n_top, len(variants))
 
 
