@@ -97,3 +97,17 @@ def test_imagery_url(spark):
     assert got[0] == f"https://www.mapillary.com/app/?lat={lat!r}&lng={lon!r}&z=16"
     assert got[1] == "https://www.mapillary.com/app/?lat=19.0&lng=78.1&z=16"
     assert got[2:] == [None] * 5
+
+
+def test_country_detection_fails_outside_both_boxes(spark):
+    from limitwise.operators.profiling import country_from_bounds, feed_bounds
+
+    # Made-up lines for the test: one in Europe, one in India's box, and a feed with no vertex.
+    schema = "geometry array<struct<lon:double,lat:double>>"
+    europe = spark.createDataFrame([([(10.0, 50.0), (10.1, 50.1)],)], schema)
+    india = spark.createDataFrame([([(73.0, 19.0), (73.1, 19.1)],), (None,), ([],)], schema)
+    empty = spark.createDataFrame([(None,)], schema)
+    assert country_from_bounds(feed_bounds(india, "t")).first()["country"] == "India"
+    for df in (europe, empty):
+        with pytest.raises(Exception, match="cannot determine the country of feed t"):
+            country_from_bounds(feed_bounds(df, "t")).collect()
