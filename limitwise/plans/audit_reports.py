@@ -1,9 +1,9 @@
-"""Audit reports over the feeds and scores: province load, re-delivery changes, score spread by class.
+"""Audit reports over the feeds and scores: province load, re-delivery changes, score spread, review list.
 
 They watch what the review depends on: how unevenly the Thailand feed covers
 its provinces (one province carries a large share of the rows), what a later
 delivery changed about a segment, and how scores spread within each road
-class and country.
+class and country; and they list the limits most worth reconsidering.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from limitwise import config
 from limitwise.functions.numeric import round_half_even
 from limitwise.operators import landing
-from limitwise.operators.ranking import exact_percentiles
+from limitwise.operators.ranking import exact_percentiles, global_positions
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
 
@@ -185,3 +185,28 @@ SELECT cur.country, cur.segment_id, prev.delivered_at AS previous_delivered_at,
 FROM cur JOIN prev USING (country, segment_id)
 WHERE cur.ok <> prev.ok OR cur.speed_limit IS DISTINCT FROM prev.speed_limit OR abs(cur.f85 - prev.f85) > 5.0
 """
+
+
+# A posted limit this far above the recommended one (km/h) puts a risky segment on the review list.
+REVIEW_GAP_KMH = 20.0
+REVIEW_TIERS = (config.TIER_HIGH, config.TIER_MEDIUM)
+
+
+def limit_review_candidates(spark: SparkSession, data_dir: str, gap_kmh: float = REVIEW_GAP_KMH) -> DataFrame:
+    """The review list: Medium or High risk segments posted at least `gap_kmh` above their recommended limit.
+
+    Ranked 1..N by score descending, ties by country then segment_id; the
+    ranks come from range partitioning, so the list is never sorted in one
+    task. Carries what a reviewer needs: class, posted and recommended limit,
+    F85, score, tier and the street-imagery link.
+    """
+    scored = Workspace.of(spark, data_dir).scored()
+    picked = scored.filter(F.col("risk_tier").isin(*REVIEW_TIERS) & (F.col("limit_gap") >= F.lit(gap_kmh))).select(
+        "country", "segment_id", "road_class", "speed_limit", "recommended", "limit_gap", "f85", "score",
+        "risk_tier", "url",
+    )
+    ranked = global_positions(picked, [F.col("score").desc(), F.col("country").asc(), F.col("segment_id").asc()], "rank")
+    return ranked.select(
+        "rank", "country", "segment_id", "road_class", "speed_limit", "recommended", "limit_gap", "f85", "score",
+        "risk_tier", "url",
+    )

@@ -252,3 +252,16 @@ def test_score_spread_by_class(spark, data_root, folder):
         else:
             assert r.p50_score is None
         assert r.high_pct == _half_even(100.0 * (grp.risk_tier == config.TIER_HIGH).sum() / len(grp), 2)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_limit_review_candidates(spark, data_root, folder):
+    from limitwise.plans import audit_reports as ar
+
+    data_dir = str(data_root / folder)
+    scored = Workspace.of(spark, data_dir).scored().select("country", "segment_id", "score", "risk_tier", "limit_gap").toPandas()
+    want = scored[scored.risk_tier.isin(["High risk", "Medium risk"]) & (scored.limit_gap >= 20.0)]
+    want = want.sort_values(["score", "country", "segment_id"], ascending=[False, True, True], kind="mergesort")
+    got = ar.limit_review_candidates(spark, data_dir).orderBy("rank").toPandas()
+    assert got["rank"].tolist() == list(range(1, len(want) + 1))
+    assert list(zip(got.country, got.segment_id)) == list(zip(want.country, want.segment_id))
