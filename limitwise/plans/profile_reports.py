@@ -42,12 +42,17 @@ def _fields_of(raw: DataFrame) -> dict:
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of each raw feed, its row count and detected country."""
+    """Columns and types of each raw feed as stored, its row count and detected country.
+
+    The columns come from the files' own schema (footer metadata), so a feed
+    that drifted from its declared schema shows here as it is.
+    """
     parts = []
     for name in FEEDS:
+        stored = spark.read.parquet(feeds.table_path(data_dir, name))
         raw = feeds.read_table(spark, data_dir, name)
         country = profiling.country_from_bounds(profiling.feed_bounds(raw, name))
-        parts.append(profiling.schema_profile(spark, raw, name, country))
+        parts.append(profiling.schema_profile(spark, stored, name, country))
     return parts[0].unionByName(parts[1])
 
 
