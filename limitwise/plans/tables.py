@@ -5,8 +5,8 @@ scores) are written once per input and session as committed hand-off tables
 under the shared checkpoint folder, then read by each report. This cuts the
 lineage at the same boundaries where the work naturally splits, keeps global
 statistics from recomputing their upstream, and lets a lost executor cost a
-stage rather than the whole chain. A change to the input files (size or
-modification time) gives a new set of hand-offs.
+stage rather than the whole chain. A new session whose input files differ
+(size or modification time) gets a new set of hand-offs.
 """
 
 from __future__ import annotations
@@ -23,9 +23,23 @@ from limitwise.sources import feeds
 from limitwise.sources.handoff import HandoffStore
 
 _WORKSPACES: dict[tuple, "Workspace"] = {}
+_FINGERPRINTS: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Size and modification time of the input tables, hashed; listed once per session and folder.
+
+    Input folders are treated as fixed for the life of a session: the
+    recursive size listing is costly on object stores holding many files,
+    so it is not repeated for every report.
+    """
+    memo_key = (spark.sparkContext.applicationId, data_dir)
+    if memo_key not in _FINGERPRINTS:
+        _FINGERPRINTS[memo_key] = _list_fingerprint(spark, data_dir)
+    return _FINGERPRINTS[memo_key]
+
+
+def _list_fingerprint(spark: SparkSession, data_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
