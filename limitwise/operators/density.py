@@ -2,13 +2,11 @@
 
 A distance join done as a bucketed equi-join: both sides are keyed by square
 metric buckets of the country's UTM grid. Each line visits the buckets of
-points sampled along its edges, widened by their eight neighbours and made
-distinct per line; with bucket side B and sample spacing B/2, every cell
-within the buffer lies in one of them (buffer + B/4 < B). Each cell keeps
-only its own bucket, so every (line, cell) pair meets exactly once and the
-cell table is not multiplied. The exact point-to-line distance then filters
-the pairs. Both sides grow with the data, so nothing is broadcast; AQE
-splits skewed buckets of dense areas.
+points sampled along its edges plus their eight neighbours; with bucket side
+B and sample spacing B/2, every cell within the buffer lies in one of them
+(buffer + B/4 < B). The exact point-to-line distance then filters the pairs.
+Both sides grow with the data, so nothing is broadcast; AQE splits skewed
+buckets of dense areas.
 """
 
 from __future__ import annotations
@@ -29,19 +27,20 @@ def _check_bucket(buffer_m: float, bucket_m: float) -> None:
 
 
 def usable_cells(cells: DataFrame, bucket_m: float = BUCKET_M) -> DataFrame:
-    """Cells with data, projected and keyed by their own bucket.
+    """Cells with data, projected, keyed by their own bucket and its 8 neighbours.
 
-    Returns (country, bx, by, cell_id, x, y, density), one row per cell.
+    Returns (country, bx, by, cell_id, x, y, density), nine rows per cell.
     """
     meridian = utm.country_meridian(F.col("country"))
     kept = cells.filter((F.col("density") != F.lit(config.DENSITY_NODATA)) & meridian.isNotNull())
     projected = utm.project_columns(kept, "lon", "lat", meridian)
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    own_x = F.floor(F.col("x") / bucket_m).cast("long")
+    own_y = F.floor(F.col("y") / bucket_m).cast("long")
     return projected.select(
-        "country",
-        F.floor(F.col("x") / bucket_m).cast("long").alias("bx"),
-        F.floor(F.col("y") / bucket_m).cast("long").alias("by"),
-        "cell_id", "x", "y", F.col("density").cast("double").alias("density"),
-    )
+        "country", "cell_id", "x", "y", F.col("density").cast("double").alias("density"),
+        F.explode(F.transform(offsets, lambda o: F.struct((own_x + o["dx"]).alias("bx"), (own_y + o["dy"]).alias("by")))).alias("b"),
+    ).select("country", F.col("b.bx").alias("bx"), F.col("b.by").alias("by"), "cell_id", "x", "y", "density")
 
 
 def line_edges(segments: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def line_edges(segments: DataFrame) -> DataFrame:
 
 
 def line_buckets(edges_df: DataFrame, bucket_m: float = BUCKET_M) -> DataFrame:
-    """(country, segment_id, bx, by): distinct buckets within one bucket of points sampled every B/2 along each line."""
+    """(country, segment_id, bx, by): distinct buckets of points sampled every B/2 along each line."""
     step = bucket_m / 2.0
 
     def edge_buckets(e):
@@ -68,12 +67,7 @@ def line_buckets(edges_df: DataFrame, bucket_m: float = BUCKET_M) -> DataFrame:
             ),
         )
 
-    sampled = F.array_distinct(F.flatten(F.transform("edges_xy", edge_buckets)))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    widened = F.flatten(F.transform(sampled, lambda b: F.transform(
-        offsets, lambda o: F.struct((b["bx"] + o["dx"]).alias("bx"), (b["by"] + o["dy"]).alias("by"))
-    )))
-    visited = F.array_distinct(widened)
+    visited = F.array_distinct(F.flatten(F.transform("edges_xy", edge_buckets)))
     return edges_df.select("country", "segment_id", F.explode(visited).alias("b")).select(
         "country", "segment_id", F.col("b.bx").alias("bx"), F.col("b.by").alias("by")
     )
@@ -93,16 +87,20 @@ def zonal_mean(
     without cells).
 
     Candidate (segment, cell) pairs come from an equi-join of the buckets a
-    line visits (widened by one bucket) with the cells' own buckets, so each
-    pair occurs once; only those candidates are joined to the line edges for
-    the exact distance test.
+    line visits with the cells' neighbourhood buckets; only those candidates
+    are joined to the line edges for the exact distance test, and each cell
+    counts once per segment.
     """
     _check_bucket(buffer_m, bucket_m)
-    edges_df = line_edges(segments)
-    candidates = line_buckets(edges_df, bucket_m).join(usable_cells(cells, bucket_m), ["country", "bx", "by"])
+    usable = usable_cells(cells, bucket_m)
+    # Lines of a country without cells can meet none: leave them out of the join (one row per country).
+    with_cells = cells.filter(F.col("density") != F.lit(config.DENSITY_NODATA)).select("country").distinct()
+    edges_df = line_edges(segments.join(F.broadcast(with_cells), "country", "left_semi"))
+    candidates = line_buckets(edges_df, bucket_m).join(usable, ["country", "bx", "by"])
     measured = candidates.join(edges_df, ["country", "segment_id"])
     near = measured.filter(geo.min_edge_distance(F.col("edges_xy"), F.col("x"), F.col("y")) <= buffer_m)
-    means = near.groupBy("country", "segment_id").agg(
+    per_cell = near.groupBy("country", "segment_id", "cell_id").agg(F.first("density").alias("density"))
+    means = per_cell.groupBy("country", "segment_id").agg(
         F.avg("density").alias("pop_density_raw"), F.count(F.lit(1)).alias("cells")
     )
     keys = segments.select("country", "segment_id")
