@@ -48,6 +48,15 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
 
 HISTOGRAM_BUCKETS = 1024
 FINAL_SORT_CAP = 10_000
+# A group of at most this many values is sorted whole, once, for all its ranks.
+WHOLE_GROUP_SORT_CAP = 100_000
+
+
+def _on_keys(values: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """`values` joined to a small per-group `table` on `keys`, NULL keys matching NULL keys."""
+    renamed = table.select(*[F.col(c).alias(f"_t_{c}") if c in keys else F.col(c) for c in table.columns])
+    cond = [values[k].eqNullSafe(renamed[f"_t_{k}"]) for k in keys]
+    return values.join(renamed, cond).drop(*[f"_t_{k}" for k in keys])
 
 
 def exact_percentiles(
@@ -72,8 +81,10 @@ def exact_percentiles(
     holding the rank becomes the next interval (its own min and max, so
     the values in it are exactly the bucket's). An interval of one distinct
     value is resolved at once; one with at most `cap` values is sorted in a
-    last pass. No pass sorts the data and no group is gathered into one
-    task; the driver sees one row per (group, rank) per pass.
+    last pass. A group of at most WHOLE_GROUP_SORT_CAP values skips the
+    search: its values are sorted once and every needed rank is read off. No
+    pass sorts the data and no task holds more than a bounded number of
+    values; the driver sees one row per (group, rank) per pass.
 
     group_stats: the groups' (keys..., _n, _a, _b) = count, min, max rows when
     the caller has them already; saves one pass.
@@ -94,19 +105,32 @@ def exact_percentiles(
 
     active: list[tuple] = []
     answers: dict[tuple, float] = {}
+    whole: list[tuple] = []
     for r in stats:
         group = tuple(r[k] for k in keys)
+        ranks = set()
         for q in quantiles:
             h = (r["_n"] - 1) * float(q)
-            for k in {math.floor(h), math.ceil(h)}:
-                if r["_a"] == r["_b"]:
-                    answers[(group, k)] = r["_a"]
-                elif (*group, k, r["_a"], r["_b"], 0) not in active:
-                    active.append((*group, k, r["_a"], r["_b"], 0))
+            ranks |= {math.floor(h), math.ceil(h)}
+        if r["_a"] == r["_b"]:
+            answers.update({(group, k): r["_a"] for k in ranks})
+        elif r["_n"] <= WHOLE_GROUP_SORT_CAP:
+            whole.append((*group, sorted(ranks)))
+        else:
+            active.extend((*group, k, r["_a"], r["_b"], 0) for k in sorted(ranks))
+    if whole:
+        wanted = spark.createDataFrame(whole, f"{schema}, _ks array<long>")
+        sorted_groups = _on_keys(vals, wanted, keys).groupBy(*keys, "_ks").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+        picks = sorted_groups.select(*keys, F.arrays_zip(
+            F.col("_ks").alias("k"), F.transform("_ks", lambda k: F.element_at("_s", (k + 1).cast("int"))).alias("x")
+        ).alias("_p"))
+        for r in picks.collect():
+            group = tuple(r[k] for k in keys)
+            answers.update({(group, p["k"]): p["x"] for p in r["_p"]})
     small: list[tuple] = []
     while active:
         targets = spark.createDataFrame(active, target_schema)
-        cand = vals.join(targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+        cand = _on_keys(vals, targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
         idx = F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a")) * F.lit(float(buckets))).cast("int")
         hist = cand.groupBy(*keys, "_k", "_before", F.least(idx, F.lit(buckets - 1)).alias("_bucket")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
@@ -126,7 +150,7 @@ def exact_percentiles(
                 active.append((*group, r["_k"], r["_lo"], r["_hi"], r["_start"]))
     if small:
         targets = spark.createDataFrame(small, target_schema)
-        cand = vals.join(targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+        cand = _on_keys(vals, targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
         picked = cand.groupBy(*keys, "_k", "_before").agg(F.sort_array(F.collect_list("_v")).alias("_s")).select(
             *keys, "_k", F.element_at("_s", (F.col("_k") - F.col("_before") + 1).cast("int")).alias("_x")
         )
