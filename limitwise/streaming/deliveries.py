@@ -1,25 +1,23 @@
 """Streaming intake of the segment feeds and the tables kept current from it.
 
 Both feeds are read as file streams (any arrival order, any batch split).
-Two chained, restartable streaming queries keep the tables, all state
-JVM-side in the state store (RocksDB as the session configures it):
-
-1. the delivery log: a stateful de-duplication on (country, segment_id,
-   delivery time) passes each distinct delivery exactly once, however often
-   or late its copies arrive, into `deliveries/` through the file sink, whose
-   commit log makes every micro-batch visible exactly once;
-2. the segment table: the delivery log read as a stream (already free of
-   repeats) feeds a streaming aggregation per (country, segment_id) in update
-   mode: first and current delivery, distinct deliveries, F85 and
-   reliability of the current delivery. Each micro-batch writes the new
-   state of the segments it changed to `segments/batch=N`, a folder owned by
-   the batch id and written with overwrite, so a replayed batch rewrites the
-   same rows.
-
-A micro-batch costs in proportion to its own rows; the checkpoints make both
-queries resume where they stopped. The current table is the latest state
-per segment over the batch folders; the reliability counts and daily
-volumes are aggregates of those tables.
+One restartable streaming query keeps the tables: a stateful
+de-duplication on (country, segment_id, delivery time), its state JVM-side in
+the state store (RocksDB as the session configures it), passes each distinct
+delivery exactly once, however often or late its copies arrive. Each
+micro-batch then writes, into folders owned by its batch id:
+
+* `deliveries/batch=N`: its new deliveries (the delivery log);
+* `segments/batch=N`: per segment it touches, the batch's partial state:
+  first and latest delivery time, number of new deliveries, and the F85 and
+  reliability of its latest delivery.
+
+Because every delivery reaches exactly one batch, the partial states merge
+exactly when read (min, max, sum, value at the latest time), so no second
+stateful operator is needed. A micro-batch costs in proportion to its own
+rows; a batch replayed after a restart overwrites its own folders, and the
+checkpoint makes the query resume where it stopped. The reliability counts
+and daily volumes are aggregates of those tables.
 """
 
 from __future__ import annotations
@@ -35,7 +33,7 @@ LATE_DAYS = 30
 DAY_US = 86_400_000_000
 DELIVERY_KEY = ["country", "segment_id", "delivered_us"]
 
-DELIVERY_SCHEMA = "country string, segment_id string, delivered_us long, measured_us long, f85 double, ok boolean"
+DELIVERY_SCHEMA = "country string, segment_id string, delivered_us long, measured_us long, batch long"
 SEGMENT_STATE_SCHEMA = (
     "country string, segment_id string, first_us long, current_us long, deliveries long, "
     "current_f85 double, ok boolean, batch long"
@@ -72,13 +70,9 @@ def new_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(DELIVERY_KEY)
 
 
-def segment_states(log: DataFrame) -> DataFrame:
-    """Per segment, the state after all logged deliveries so far (streaming aggregation, update mode).
-
-    The log holds each delivery time of a segment once, so max_by picks the
-    latest delivery unambiguously.
-    """
-    return log.groupBy("country", "segment_id").agg(
+def batch_segment_states(new: DataFrame) -> DataFrame:
+    """Per segment, the partial state of one batch of new deliveries (each delivery time once)."""
+    return new.groupBy("country", "segment_id").agg(
         F.min("delivered_us").alias("first_us"),
         F.max("delivered_us").alias("current_us"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -87,37 +81,33 @@ def segment_states(log: DataFrame) -> DataFrame:
     )
 
 
+def write_batch(new: DataFrame, batch_id: int, root: str) -> None:
+    """Write one micro-batch's new deliveries and its partial segment states."""
+    new = new.persist()
+    try:
+        new.select(*DELIVERY_KEY, "measured_us").write.mode("overwrite").parquet(f"{root}/deliveries/batch={batch_id}")
+        batch_segment_states(new).write.mode("overwrite").parquet(f"{root}/segments/batch={batch_id}")
+    finally:
+        new.unpersist()
+
+
 def ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> str:
-    """Run both intake queries until all present input is processed; returns `root`.
+    """Run the intake query until all present input is processed; returns `root`.
 
-    Restartable: progress and state live under `root`/checkpoints.
+    Restartable: progress and de-duplication state live under `root`/checkpoint.
     """
     source = unified_deliveries(
         feed_stream(spark, data_dir, feeds.INDIA_FEED, max_files),
         feed_stream(spark, data_dir, feeds.THAILAND_FEED, max_files),
     )
-    log_query = (
-        new_deliveries(source).writeStream.format("parquet")
-        .option("path", f"{root}/deliveries")
-        .option("checkpointLocation", f"{root}/checkpoints/deliveries")
+    query = (
+        new_deliveries(source).writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, root))
+        .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    log_query.awaitTermination()
-
-    def write_states(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/segments/batch={batch_id}")
-
-    log = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{root}/deliveries")
-    state_query = (
-        segment_states(log).writeStream.foreachBatch(write_states)
-        .option("checkpointLocation", f"{root}/checkpoints/segments")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    state_query.awaitTermination()
+    query.awaitTermination()
     return root
 
 
@@ -130,18 +120,22 @@ def _read(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
 
 
 def current_segments(spark: SparkSession, root: str) -> DataFrame:
-    """The current segment table: per segment, its state from the latest batch that changed it."""
+    """The current segment table: the batches' partial states merged per segment."""
     states = _read(spark, root, "segments", SEGMENT_STATE_SCHEMA)
-    latest = states.groupBy("country", "segment_id").agg(
-        F.max_by(F.struct("first_us", "current_us", "deliveries", "current_f85", "ok"), "batch").alias("s")
+    merged = states.groupBy("country", "segment_id").agg(
+        F.min("first_us").alias("first_us"),
+        F.max("current_us").alias("current_us"),
+        F.sum("deliveries").alias("deliveries"),
+        F.max_by("current_f85", "current_us").alias("current_f85"),
+        F.max_by("ok", "current_us").alias("ok"),
     )
-    return latest.select(
+    return merged.select(
         "country", "segment_id",
-        F.timestamp_micros("s.first_us").alias("first_delivered_at"),
-        F.timestamp_micros("s.current_us").alias("current_delivered_at"),
-        F.col("s.deliveries").alias("deliveries"),
-        F.col("s.current_f85").alias("current_f85"),
-        F.col("s.ok").alias("ok"),
+        F.timestamp_micros("first_us").alias("first_delivered_at"),
+        F.timestamp_micros("current_us").alias("current_delivered_at"),
+        F.col("deliveries").cast("long").alias("deliveries"),
+        "current_f85",
+        "ok",
     )
 
 
