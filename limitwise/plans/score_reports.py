@@ -72,7 +72,7 @@ def sensitivity_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row stability verdict; also committed as a one-row JSON hand-off."""
+    """One-row stability summary; also committed as a one-row JSON hand-off."""
     ws = Workspace.of(spark, data_dir)
     if not ws.store.is_complete("sensitivity_summary"):
         ws.store.write("sensitivity_summary", sensitivity_frame(spark, data_dir).coalesce(1), fmt="json")
