@@ -20,6 +20,10 @@ from limitwise.functions import utm
 # counted in vertices, that is broadcast to every task.
 ZONE_CELL_DEG = 0.5
 BROADCAST_MAX_VERTICES = 2_000_000
+# Nearest-zone search without a broadcast: finest grid cell (metres) and the
+# number of levels, each doubling the cell, up to beyond a country's extent.
+NEAREST_CELL_M = 1000.0
+NEAREST_LEVELS = 14
 
 
 def zone_rates(india_zones: DataFrame, thailand_zones: DataFrame) -> DataFrame:
@@ -114,7 +118,89 @@ def projected_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_nearest(points: DataFrame, zones: DataFrame) -> DataFrame:
+def _edge_cells(zones: DataFrame, cell_m: float, levels: int) -> DataFrame:
+    """Every zone edge (UTM metres) registered in the grid cells it passes through, at every level.
+
+    Rows (country, level, cx, cy, zone_id, helmet_rate, e). An edge is sampled
+    every half cell and registered in the sampled cells and their eight
+    neighbours, so each cell an edge crosses holds it.
+    """
+    edges = projected_zones(zones).select("country", "zone_id", "helmet_rate", F.explode("edges_xy").alias("e"))
+    leveled = edges.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
+    size = F.lit(cell_m) * F.pow(F.lit(2.0), F.col("level"))
+    e = F.col("e")
+    length = F.sqrt((e["bx"] - e["ax"]) ** 2 + (e["by"] - e["ay"]) ** 2)
+    k = F.greatest(F.ceil(length / (size / 2.0)), F.lit(1)).cast("int")
+    samples = F.transform(F.sequence(F.lit(0), k), lambda i: F.struct(
+        F.floor((e["ax"] + (e["bx"] - e["ax"]) * i / k) / size).cast("long").alias("cx"),
+        F.floor((e["ay"] + (e["by"] - e["ay"]) * i / k) / size).cast("long").alias("cy"),
+    ))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    cells = F.array_distinct(F.flatten(F.transform(F.array_distinct(samples), lambda c: F.transform(
+        offsets, lambda o: F.struct((c["cx"] + o["dx"]).alias("cx"), (c["cy"] + o["dy"]).alias("cy"))
+    ))))
+    return leveled.select("country", "level", "zone_id", "helmet_rate", "e", F.explode(cells).alias("c")).select(
+        "country", "level", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"), "zone_id", "helmet_rate", "e"
+    )
+
+
+def nearest_by_grid(
+    points_xy: DataFrame, zones: DataFrame, cell_m: float = NEAREST_CELL_M, levels: int = NEAREST_LEVELS
+) -> DataFrame:
+    """Nearest zone of each point without broadcasting the zones.
+
+    points_xy: (country, segment_id, _px, _py, own_zone) in UTM metres, own_zone
+    the NULL-rate zone a point lies in (distance 0 to it) or NULL. Returns
+    (country, segment_id, best) with best = struct(d, zone_id, helmet_rate),
+    the smallest by (distance, zone_id); NULL when the country has no zone.
+
+    Level L has cells of side cell_m·2^L. A point looks at the 3×3 cells
+    around it; every edge closer than one cell lies in them, so a best
+    distance below the cell side is final. Other points go up a level, whose
+    block contains the finer one. Every step is an equi-join on grid cells.
+    """
+    edge_cells = _edge_cells(zones, cell_m, levels)
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    open_rows = points_xy
+    found = []
+    for level in range(levels):
+        size = cell_m * 2.0 ** level
+        block = open_rows.select(
+            "country", "segment_id", "_px", "_py",
+            F.explode(F.transform(offsets, lambda o: F.struct(
+                (F.floor(F.col("_px") / size).cast("long") + o["dx"]).alias("cx"),
+                (F.floor(F.col("_py") / size).cast("long") + o["dy"]).alias("cy"),
+            ))).alias("c"),
+        ).select("country", "segment_id", "_px", "_py", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+        cand = block.join(edge_cells.filter(F.col("level") == level).drop("level"), ["country", "cx", "cy"])
+        by_edge = cand.select(
+            "country", "segment_id", "zone_id", "helmet_rate",
+            geo.segment_distance(F.col("e"), F.col("_px"), F.col("_py")).alias("d"),
+        )
+        own = open_rows.filter(F.col("own_zone").isNotNull()).select(
+            "country", "segment_id", F.col("own_zone").alias("zone_id"),
+            F.lit(None).cast("double").alias("helmet_rate"), F.lit(0.0).alias("d"),
+        )
+        best = by_edge.unionByName(own).groupBy("country", "segment_id").agg(
+            F.min(F.struct("d", "zone_id", "helmet_rate")).alias("best")
+        )
+        last = level == levels - 1
+        done = best if last else best.filter(F.col("best.d") < F.lit(size))
+        done = done.checkpoint(eager=True)
+        found.append(done)
+        if last:
+            break
+        open_rows = open_rows.join(done.select("country", "segment_id"), ["country", "segment_id"], "left_anti")
+        open_rows = open_rows.checkpoint(eager=True)
+        if open_rows.isEmpty():
+            break
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def zone_nearest(points: DataFrame, zones: DataFrame, broadcast_zones: bool | None = None) -> DataFrame:
     """Zone per point with a nearest-zone fallback for points without a rate.
 
     Starts from `zone_join`. Rows with a NULL rate take their country's zone
@@ -123,10 +209,14 @@ def zone_nearest(points: DataFrame, zones: DataFrame) -> DataFrame:
     back. matched is 'within' when the point lies in a zone, else 'nearest'.
     NULL points keep NULL. Returns the point columns plus zone_id,
     helmet_rate and matched, one row per input row, without a shuffle of the
-    point side when the zone side is broadcast.
+    point side when the zone side is broadcast. A zone side beyond the size
+    check is searched by `nearest_by_grid` instead, for the points that need
+    it only.
     """
-    if not zone_side_is_small(zones):
-        raise ValueError("zone layer too large for the in-row nearest search; split it by region first")
+    if broadcast_zones is None:
+        broadcast_zones = zone_side_is_small(zones)
+    if not broadcast_zones:
+        return _zone_nearest_by_grid(points, zones)
     keyed = zone_join(points, zones, broadcast_zones=True)
     per_country = projected_zones(zones).groupBy("country").agg(
         F.array_sort(F.collect_list(F.struct("zone_id", "helmet_rate", "edges_xy"))).alias("_zone_list")
@@ -156,3 +246,23 @@ def zone_nearest(points: DataFrame, zones: DataFrame) -> DataFrame:
         .when(need & F.col("_best.zone_id").isNotNull(), F.lit("nearest"))
         .alias("matched"),
     )
+
+
+def _zone_nearest_by_grid(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """`zone_nearest` for a zone side too large to broadcast."""
+    keyed = zone_join(points, zones, broadcast_zones=False)
+    meridian = utm.country_meridian(F.col("country"))
+    need = F.col("helmet_rate").isNull() & F.col("lon").isNotNull()
+    searching = utm.project_columns(keyed.filter(need), "lon", "lat", meridian, "_px", "_py").select(
+        "country", "segment_id", "_px", "_py", F.col("zone_id").alias("own_zone")
+    )
+    nearest = nearest_by_grid(searching, zones)
+    joined = keyed.join(nearest, ["country", "segment_id"], "left")
+    return joined.select(
+        *points.columns,
+        F.when(need, F.col("best.zone_id")).otherwise(F.col("zone_id")).alias("zone_id"),
+        F.when(need, F.col("best.helmet_rate")).otherwise(F.col("helmet_rate")).alias("helmet_rate"),
+        F.when(F.col("zone_id").isNotNull(), F.lit("within"))
+        .when(need & F.col("best.zone_id").isNotNull(), F.lit("nearest"))
+        .alias("matched"),
+    )

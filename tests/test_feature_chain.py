@@ -129,3 +129,16 @@ def test_features_and_score_recomputed(spark, data_root, folder):
     total = sum(scores[c] * w for c, w in config.BASE_WEIGHTS.items())
     want = (total * scores.confidence * 100).round(1)
     assert np.array_equal(scores.score.to_numpy(dtype=float), want.to_numpy(dtype=float), equal_nan=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_nearest_without_broadcast_equals_broadcast_path(spark, data_root, folder):
+    ws = Workspace.of(spark, str(data_root / folder))
+    pts = ws.reliable().select("country", "segment_id", geo.line_point(F.col("geometry")).alias("p")).select(
+        "country", "segment_id", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat")
+    )
+    cols = ["country", "segment_id", "zone_id", "helmet_rate", "matched"]
+    small = zone_ops.zone_nearest(pts, ws.zones(), broadcast_zones=True).select(*cols)
+    large = zone_ops.zone_nearest(pts, ws.zones(), broadcast_zones=False).select(*cols)
+    assert large.count() == small.count()
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
