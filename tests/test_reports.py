@@ -265,3 +265,16 @@ def test_limit_review_candidates(spark, data_root, folder):
     got = ar.limit_review_candidates(spark, data_dir).orderBy("rank").toPandas()
     assert got["rank"].tolist() == list(range(1, len(want) + 1))
     assert list(zip(got.country, got.segment_id)) == list(zip(want.country, want.segment_id))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_distinct_ids_within_five_percent(spark, data_root, folder):
+    from limitwise.sources import feeds
+
+    data_dir = str(data_root / folder)
+    exact = {
+        "India": feeds.read_india(spark, data_dir).select("DISSOLVE_ID").distinct().dropna().count(),
+        "Thailand": feeds.read_thailand(spark, data_dir).select("OBJECTID").distinct().dropna().count(),
+    }
+    for r in lr.approx_distinct_ids(spark, data_dir).collect():
+        assert abs(r.distinct_ids - exact[r.country]) <= 0.05 * exact[r.country]
