@@ -17,11 +17,9 @@ SCORE_COLUMNS = ["country", "segment_id", "score", "risk_tier"]
 
 def _sensitivity(ws: Workspace) -> sensitivity.Sensitivity:
     """Per-segment variant flags, written once, with the top-set size and variant count (memoised)."""
-    cached = getattr(ws, "_sensitivity_cache", None)
-    if cached is None:
-        cached = sensitivity.sensitivity(ws.features())
-        ws._sensitivity_cache = cached
-    return cached
+    if ws.sensitivity is None:
+        ws.sensitivity = sensitivity.sensitivity(ws.features())
+    return ws.sensitivity
 
 
 def _corr_frame(scored: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:

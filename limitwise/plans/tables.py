@@ -60,6 +60,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.store = store or HandoffStore(spark, new_run_folder(spark, "stages"))
+        # Per-segment sensitivity flags of this input, once computed (see score reports).
+        self.sensitivity = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
