@@ -35,3 +35,32 @@ def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.daily_windows(spark, _ingested(spark, data_dir)).select(
         "country", "day", F.col("rows").cast("long"), F.col("ids").cast("long"), F.col("late").cast("long")
     )
+
+
+# DuckDB statements of what the streamed tables hold once all input has arrived.
+STREAM_RELIABILITY_SQL = """
+WITH d AS (
+  SELECT 'India' AS country, DISSOLVE_ID AS segment_id, delivered_at,
+         coalesce(ExcludeFromSpeedSPI = 0 AND Sample_Size_Total >= 1000, false) AS ok
+  FROM road_segments_in
+  UNION ALL
+  SELECT 'Thailand', CAST(OBJECTID AS VARCHAR), delivered_at,
+         coalesce(AnalysisStatus = 'Valid' AND SampleSizeTotal >= 1000, false)
+  FROM road_segments_th
+), cur AS (
+  SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY country, segment_id ORDER BY delivered_at DESC) = 1
+)
+SELECT country, ok, CAST(count(*) AS BIGINT) AS segments FROM cur GROUP BY country, ok
+"""
+
+STREAM_WINDOWS_SQL = """
+WITH d AS (
+  SELECT DISTINCT 'India' AS country, DISSOLVE_ID AS segment_id, delivered_at, measured_to FROM road_segments_in
+  UNION
+  SELECT DISTINCT 'Thailand', CAST(OBJECTID AS VARCHAR), delivered_at, measured_to FROM road_segments_th
+)
+SELECT country, CAST(delivered_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT segment_id) AS BIGINT) AS ids,
+       CAST(count(*) FILTER (WHERE delivered_at > measured_to + INTERVAL 30 DAY) AS BIGINT) AS late
+FROM d GROUP BY country, CAST(delivered_at AS DATE)
+"""

@@ -48,7 +48,8 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
                 vals.append(None)
             elif hasattr(x, "tzinfo") and x is not None and getattr(x, "tzinfo", None) is not None:
                 vals.append(pd.Timestamp(x).tz_convert("UTC").tz_localize(None))
-            elif hasattr(x, "year") and hasattr(x, "hour"):
+            elif hasattr(x, "year"):
+                # datetimes and dates alike, as pandas reads both from DuckDB
                 vals.append(pd.Timestamp(x))
             else:
                 vals.append(x)

@@ -10,6 +10,7 @@ from limitwise.plans import feature_reports as fr
 from limitwise.plans import landing_reports as lr
 from limitwise.plans import profile_reports as pr
 from limitwise.plans import score_reports as sr
+from limitwise.plans import stream_reports as st
 
 CASES = {
     "landed": (lr.land_segment_feeds, lr.LANDED_SEGMENTS_SQL),
@@ -39,6 +40,9 @@ CASES = {
     "null_counts": (pr.null_counts, pr.NULL_COUNTS_SQL),
     "province_load": (ar.province_load, ar.PROVINCE_LOAD_SQL),
     "redelivery_changes": (ar.redelivery_changes, ar.REDELIVERY_CHANGES_SQL),
+    "stream_segments": (st.stream_segment_deliveries, lr.DELIVERY_TABLE_SQL),
+    "stream_counts": (st.stream_reliability_counts, st.STREAM_RELIABILITY_SQL),
+    "stream_windows": (st.stream_delivery_windows, st.STREAM_WINDOWS_SQL),
 }
 
 
