@@ -1,0 +1,40 @@
+"""Connected components of an undirected graph by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from limitwise.llm.tables import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of `edges` (a, b): the smallest node reachable.
+
+    Each pass points every node at its smallest neighbour and merges nodes
+    with what they point at, so chains shorten geometrically. A node with
+    very many edges only meets partial minima and joins that Spark can split.
+    An empty edge table gives an empty result.
+    """
+    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
+    edges = stored(edges, "links")
+    labels = None
+    while edges.head(1):
+        both_ways = edges.union(edges.select("b", "a"))
+        parents = both_ways.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("parent"))
+        parents = stored(parents, "parents")
+        if labels is None:
+            labels = parents.select("node", F.col("parent").alias("component"))
+        else:
+            moved = parents.select(F.col("node").alias("component"), "parent")
+            labels = labels.join(moved, "component", "left").select(
+                "node", F.coalesce("parent", "component").alias("component")
+            )
+        labels = stored(labels, "labels")
+        edges = edges.join(parents.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
+        edges = edges.join(parents.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b")
+        edges = edges.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).filter("a < b")
+        edges = stored(edges.distinct(), "links")
+    if labels is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return labels
