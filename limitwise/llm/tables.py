@@ -20,3 +20,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_by_one(manifest: DataFrame) -> DataFrame:
+    """The rows of a file list, a partition for each, so that every file is read by a task of its own."""
+    return manifest.repartition(max(manifest.count(), 1))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limitwise.llm.files import CommittedFile, open_to_read
-from limitwise.llm.tables import stored
+from limitwise.llm.tables import one_by_one, stored
 from limitwise.llm.tokens import ID_BYTES, text_encoder
 from limitwise.session import new_run_folder
 
@@ -258,5 +258,4 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
-    spread = manifest.repartition("file")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_by_one(manifest).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

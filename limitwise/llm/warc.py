@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limitwise.llm.files import CommittedFile, open_to_read
-from limitwise.llm.tables import stored
+from limitwise.llm.tables import one_by_one, stored
 from limitwise.session import new_run_folder
 
 FILE_BYTES = 256 << 20
@@ -170,7 +170,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
         "page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(),
         "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
     })
-    return manifest.repartition("file").mapInArrow(
+    return one_by_one(manifest).mapInArrow(
         read,
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long",
     )
