@@ -58,7 +58,19 @@ def douglas_peucker(xs: np.ndarray, ys: np.ndarray, tolerance: float) -> list[in
     return np.flatnonzero(keep).tolist()
 
 
-def _kept_indices_udf(tolerance: float):
+def with_loop_vertex(kept: list[int], xs: np.ndarray, ys: np.ndarray, grid: float) -> list[int]:
+    """`kept`, and the vertex farthest from the start if the kept ones all fall on one grid point.
+
+    A small closed loop, such as a roundabout, would else shrink to a point.
+    """
+    gx, gy = np.rint(xs / grid), np.rint(ys / grid)
+    if (gx[kept] != gx[0]).any() or (gy[kept] != gy[0]).any():
+        return kept
+    apart = np.where((gx != gx[0]) | (gy != gy[0]), np.hypot(xs - xs[0], ys - ys[0]), 0.0)
+    return sorted({*kept, int(np.argmax(apart))})
+
+
+def _kept_indices_udf(tolerance: float, grid: float):
     @pandas_udf(T.ArrayType(T.IntegerType()))
     def kept(lons: pd.Series, lats: pd.Series) -> pd.Series:
         out = []
@@ -66,23 +78,25 @@ def _kept_indices_udf(tolerance: float):
             if xs is None or ys is None:
                 out.append(None)
             else:
-                out.append(douglas_peucker(np.asarray(xs, dtype=float), np.asarray(ys, dtype=float), tolerance))
+                xs, ys = np.asarray(xs, dtype=float), np.asarray(ys, dtype=float)
+                kept_at = douglas_peucker(xs, ys, tolerance)
+                out.append(with_loop_vertex(kept_at, xs, ys, grid) if kept_at else kept_at)
         return pd.Series(out)
 
     return kept
 
 
-def simplify_line(geom: Column, tolerance: float) -> Column:
-    """The line reduced to the vertices Douglas–Peucker keeps at `tolerance` degrees."""
+def simplify_line(geom: Column, tolerance: float, grid: float) -> Column:
+    """The line reduced to the vertices Douglas–Peucker keeps at `tolerance` degrees, two grid points at least."""
     lons = F.transform(geom, lambda v: v["lon"])
     lats = F.transform(geom, lambda v: v["lat"])
-    idx = _kept_indices_udf(tolerance)(lons, lats)
+    idx = _kept_indices_udf(tolerance, grid)(lons, lats)
     return F.transform(idx, lambda i: F.get(geom, i))
 
 
 def prepared_line(df: DataFrame, tolerance: float, grid: float) -> DataFrame:
     """Replace `geometry` by its simplified, snapped, de-duplicated form."""
-    simplified = df.withColumn("_simple", simplify_line(F.col("geometry"), tolerance))
+    simplified = df.withColumn("_simple", simplify_line(F.col("geometry"), tolerance, grid))
     snapped = simplified.withColumn("_snapped", geo.snap_line(F.col("_simple"), grid))
     return snapped.withColumn("geometry", geo.merge_repeats(F.col("_snapped"))).drop("_simple", "_snapped")
 

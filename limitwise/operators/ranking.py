@@ -47,16 +47,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
 
 
 HISTOGRAM_BUCKETS = 1024
-FINAL_SORT_CAP = 10_000
-# A group of at most this many values is sorted whole, once, for all its ranks.
-WHOLE_GROUP_SORT_CAP = 100_000
 
 
 def _on_keys(values: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """`values` joined to a small per-group `table` on `keys`, NULL keys matching NULL keys."""
+    """`values` joined to a per-group `table` on `keys`, NULL keys matching NULL keys.
+
+    The table has a row for each group and rank, which the driver made itself;
+    sending it to the values keeps those of a large group where they are.
+    """
     renamed = table.select(*[F.col(c).alias(f"_t_{c}") if c in keys else F.col(c) for c in table.columns])
     cond = [values[k].eqNullSafe(renamed[f"_t_{k}"]) for k in keys]
-    return values.join(renamed, cond).drop(*[f"_t_{k}" for k in keys])
+    return values.join(F.broadcast(renamed), cond).drop(*[f"_t_{k}" for k in keys])
 
 
 def exact_percentiles(
@@ -64,8 +65,7 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     quantiles: Sequence[float],
-    buckets: int | None = None,
-    cap: int | None = None,
+    buckets: int = HISTOGRAM_BUCKETS,
     group_stats: list | None = None,
 ) -> DataFrame:
     """Exact percentiles of `value` per key group, linear between order statistics.
@@ -79,19 +79,14 @@ def exact_percentiles(
     one pass counts the interval's values in `buckets` equal-width buckets
     per (group, rank) with map-side partial aggregation, and the bucket
     holding the rank becomes the next interval (its own min and max, so
-    the values in it are exactly the bucket's). An interval of one distinct
-    value is resolved at once; one with at most `cap` values is sorted in a
-    last pass. A group of at most WHOLE_GROUP_SORT_CAP values skips the
-    search: its values are sorted once and every needed rank is read off. No
-    pass sorts the data and no task holds more than a bounded number of
-    values; the driver sees one row per (group, rank) per pass.
+    the values in it are exactly the bucket's), until the interval is one
+    value. No pass sorts or gathers the data; the driver sees one row per
+    (group, rank) per pass.
 
     group_stats: the groups' (keys..., _n, _a, _b) = count, min, max rows when
     the caller has them already; saves one pass.
     """
     spark = df.sparkSession
-    buckets = buckets or HISTOGRAM_BUCKETS
-    cap = cap or FINAL_SORT_CAP
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     stats = group_stats
@@ -105,7 +100,6 @@ def exact_percentiles(
 
     active: list[tuple] = []
     answers: dict[tuple, float] = {}
-    whole: list[tuple] = []
     for r in stats:
         group = tuple(r[k] for k in keys)
         ranks = set()
@@ -114,20 +108,8 @@ def exact_percentiles(
             ranks |= {math.floor(h), math.ceil(h)}
         if r["_a"] == r["_b"]:
             answers.update({(group, k): r["_a"] for k in ranks})
-        elif r["_n"] <= WHOLE_GROUP_SORT_CAP:
-            whole.append((*group, sorted(ranks)))
         else:
             active.extend((*group, k, r["_a"], r["_b"], 0) for k in sorted(ranks))
-    if whole:
-        wanted = spark.createDataFrame(whole, f"{schema}, _ks array<long>")
-        sorted_groups = _on_keys(vals, wanted, keys).groupBy(*keys, "_ks").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-        picks = sorted_groups.select(*keys, F.arrays_zip(
-            F.col("_ks").alias("k"), F.transform("_ks", lambda k: F.element_at("_s", (k + 1).cast("int"))).alias("x")
-        ).alias("_p"))
-        for r in picks.collect():
-            group = tuple(r[k] for k in keys)
-            answers.update({(group, p["k"]): p["x"] for p in r["_p"]})
-    small: list[tuple] = []
     while active:
         targets = spark.createDataFrame(active, target_schema)
         cand = _on_keys(vals, targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
@@ -144,18 +126,8 @@ def exact_percentiles(
             group = tuple(r[k] for k in keys)
             if r["_lo"] == r["_hi"]:
                 answers[(group, r["_k"])] = r["_lo"]
-            elif r["_c"] <= cap:
-                small.append((*group, r["_k"], r["_lo"], r["_hi"], r["_start"]))
             else:
                 active.append((*group, r["_k"], r["_lo"], r["_hi"], r["_start"]))
-    if small:
-        targets = spark.createDataFrame(small, target_schema)
-        cand = _on_keys(vals, targets, keys).filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-        picked = cand.groupBy(*keys, "_k", "_before").agg(F.sort_array(F.collect_list("_v")).alias("_s")).select(
-            *keys, "_k", F.element_at("_s", (F.col("_k") - F.col("_before") + 1).cast("int")).alias("_x")
-        )
-        for r in picked.collect():
-            answers[(tuple(r[k] for k in keys), r["_k"])] = r["_x"]
 
     out = []
     for r in stats:

@@ -9,11 +9,9 @@ the table:
 1. counts per (variant, score): scores have at most 1,001 values plus NULL,
    so this aggregate is tiny; the cutoff score, how many tied rows there are
    and how many of them to take follow from a running sum per variant;
-2. for a variant with at most TIE_SORT_CAP tied rows, those rows alone are
-   sorted (one bounded group per variant) and the k-th key is read off;
-3. only a variant with more ties falls back to exact global positions
-   (range partitioning) refined by bucket histograms of positions, so no
-   tie group is ever sorted in one task, however large.
+2. rows get a global position in tie order, and the last tied row of each
+   variant is found by counting its tied rows in ever smaller ranges of
+   positions, so no tie group is ever gathered, however large.
 
 Membership is then a row-local comparison against one (cutoff score,
 country, segment_id) triple per variant. The per-segment flags are written
@@ -22,9 +20,9 @@ once under the checkpoint folder, so the reports over them read a column.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +31,7 @@ from limitwise.functions.numeric import round_half_even
 from limitwise.operators.ranking import global_positions
 from limitwise.session import new_run_folder
 
-BUCKETS_PER_LEVEL = 65536
-TIE_SORT_CAP = 100_000
+RANGES_PER_PASS = 4096
 NULL_SCORE_KEY = -1
 
 
@@ -45,23 +42,15 @@ def weight_variants(
 ) -> list[dict[str, float]]:
     """All weight sets within ±max_delta (grid `step`) summing to 1, none negative, baseline excluded.
 
-    Enumerated in integer grid steps so sums are exact; weights are the base
-    plus the delta, rounded to two decimals.
+    Every weight but the last moves freely; the last takes up what keeps the
+    sum. Variants follow the moves in ascending order, first weight first.
     """
-    reach = int(round(max_delta / step))
-    steps = range(-reach, reach + 1)
-    keys = list(base)
-    out = []
-    for combo in itertools.product(steps, repeat=len(keys)):
-        if sum(combo) != 0:
-            continue
-        cand = {k: round(base[k] + s * step, 2) for k, s in zip(keys, combo)}
-        if any(v < 0 for v in cand.values()):
-            continue
-        if cand == {k: round(v, 2) for k, v in base.items()}:
-            continue
-        out.append(cand)
-    return out
+    reach = round(max_delta / step)
+    free = np.indices((2 * reach + 1,) * (len(base) - 1)).reshape(len(base) - 1, -1).T - reach
+    moves = np.column_stack([free, -free.sum(axis=1)])
+    weights = np.round(np.array(list(base.values())) + step * moves, 2)
+    allowed = moves.any(axis=1) & (np.abs(moves[:, -1]) <= reach) & (weights.min(axis=1) >= 0)
+    return [dict(zip(base, row, strict=True)) for row in weights[allowed].tolist()]
 
 
 def top_size(n_rows: Column, share: float = config.TOP_SHARE) -> Column:
@@ -98,69 +87,52 @@ def _cut_rows(keys_df: DataFrame, n_top: int) -> list:
     ).collect()
 
 
-def _kth_tied_by_sort(keys_df: DataFrame, cuts: list) -> dict[int, tuple[str, str]]:
-    """(country, segment_id) of the k-th tied row per variant, sorting only the tied rows.
+def _last_tied(keys_df: DataFrame, cuts: list) -> dict[int, tuple[str, str]]:
+    """(country, segment_id) of the last tied row that each variant takes.
 
-    Each row emits only the variants in which it sits exactly at the cutoff
-    score, so the pass carries a handful of pairs per row, not one per variant.
+    Rows get their global position in tie order once. A variant's row is then
+    found by counting its tied rows in equal ranges of positions and going on
+    in the range that holds it, so only counts are gathered, however many
+    rows are tied.
     """
     spark = keys_df.sparkSession
-    bounds = spark.createDataFrame([(r["variant"], r["k"]) for r in cuts], "variant int, k long")
+    keyed = global_positions(keys_df, [F.col("country").asc(), F.col("segment_id").asc()], "pos")
     tied_in = F.array_compact(F.array(*[
         F.when(F.col("keys")[r["variant"]] == F.lit(r["key"]), F.lit(r["variant"])) for r in cuts
     ]))
-    ties = keys_df.select("country", "segment_id", F.explode(tied_in).alias("variant")).join(F.broadcast(bounds), "variant")
-    picked = ties.groupBy("variant", "k").agg(
-        F.sort_array(F.collect_list(F.struct("country", "segment_id"))).alias("s")
-    ).select("variant", F.element_at("s", F.col("k").cast("int")).alias("t"))
-    return {r["variant"]: (r["t"]["country"], r["t"]["segment_id"]) for r in picked.collect()}
-
-
-def _kth_tied_by_position(keys_df: DataFrame, cuts: list) -> dict[int, tuple[str, str]]:
-    """As `_kth_tied_by_sort` for tie groups of any size, through exact global positions."""
-    spark = keys_df.sparkSession
-    keyed = global_positions(keys_df, [F.col("country").asc(), F.col("segment_id").asc()], "pos")
-    n_rows = keyed.count()
-    # Per variant: the k-th tied row (in position order) lies in positions [lo, hi].
-    state = {r["variant"]: (r["key"], r["k"], 1, n_rows) for r in cuts}
-    while any(lo < hi for _, _, lo, hi in state.values()):
-        bounds = spark.createDataFrame(
-            [(v, key, k, lo, max(1, -(-(hi - lo + 1) // BUCKETS_PER_LEVEL))) for v, (key, k, lo, hi) in state.items()],
-            "variant int, cut_key int, k long, lo long, width long",
+    tied = keyed.select("pos", F.explode(tied_in).alias("variant"))
+    # variant -> (tied rows still to take, first position of the range)
+    state = {r["variant"]: (r["k"], 1) for r in cuts}
+    width = keyed.count()
+    while width > 1:
+        step = -(-width // RANGES_PER_PASS)
+        bounds = spark.createDataFrame([(v, k, lo) for v, (k, lo) in state.items()], "variant int, k long, lo long")
+        in_range = tied.join(F.broadcast(bounds), "variant").filter(
+            (F.col("pos") >= F.col("lo")) & (F.col("pos") < F.col("lo") + width)
         )
-        ties = _exploded(keyed, "pos").join(F.broadcast(bounds), "variant").filter(
-            (F.col("key") == F.col("cut_key")) & (F.col("pos") >= F.col("lo"))
+        per_range = in_range.groupBy(
+            "variant", "k", "lo", F.floor((F.col("pos") - F.col("lo")) / step).alias("at")
+        ).agg(F.count(F.lit(1)).alias("c"))
+        # One window partition per variant: at most RANGES_PER_PASS rows each.
+        up_to = Window.partitionBy("variant").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        holding = per_range.withColumn("before", F.sum("c").over(up_to) - F.col("c")).filter(
+            (F.col("before") < F.col("k")) & (F.col("before") + F.col("c") >= F.col("k"))
         )
-        bucket = F.floor((F.col("pos") - F.col("lo")) / F.col("width")).alias("b")
-        per_bucket = ties.groupBy("variant", "k", "lo", "width", bucket).agg(F.count(F.lit(1)).alias("c"))
-        # One window partition per variant: at most BUCKETS_PER_LEVEL buckets each.
-        wb = Window.partitionBy("variant").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        chosen = per_bucket.withColumn("cum", F.sum("c").over(wb)).filter(
-            (F.col("cum") - F.col("c") < F.col("k")) & (F.col("cum") >= F.col("k"))
-        ).collect()
-        for r in chosen:
-            key = state[r["variant"]][0]
-            start = r["lo"] + r["b"] * r["width"]
-            state[r["variant"]] = (key, r["k"] - (r["cum"] - r["c"]), start, start + r["width"] - 1)
-    spots = spark.createDataFrame([(v, lo) for v, (_, _, lo, _) in state.items()], "variant int, pos long")
+        state = {r["variant"]: (r["k"] - r["before"], r["lo"] + r["at"] * step) for r in holding.collect()}
+        width = step
+    spots = spark.createDataFrame([(v, lo) for v, (_, lo) in state.items()], "variant int, pos long")
     rows = keyed.join(F.broadcast(spots), "pos").select("variant", "country", "segment_id").collect()
     return {r["variant"]: (r["country"], r["segment_id"]) for r in rows}
 
 
-def select_cutoffs(keys_df: DataFrame, n_top: int, tie_sort_cap: int | None = None) -> list[tuple[int, int, str, str]]:
+def select_cutoffs(keys_df: DataFrame, n_top: int) -> list[tuple[int, int, str, str]]:
     """(variant, cutoff key, country, segment_id) per variant: the last top-set row in tie order.
 
     keys_df: rows with country, segment_id and `keys` (array of score keys).
     """
-    cap = TIE_SORT_CAP if tie_sort_cap is None else tie_sort_cap
     cuts = _cut_rows(keys_df, n_top)
-    small = [r for r in cuts if r["c"] <= cap]
-    large = [r for r in cuts if r["c"] > cap]
-    last = _kth_tied_by_sort(keys_df, small) if small else {}
-    if large:
-        last.update(_kth_tied_by_position(keys_df, large))
-    cut_key = {r["variant"]: r["key"] for r in cuts}
-    return [(v, cut_key[v], *last[v]) for v in sorted(cut_key)]
+    last = _last_tied(keys_df, cuts)
+    return [(r["variant"], r["key"], *last[r["variant"]]) for r in sorted(cuts, key=lambda r: r["variant"])]
 
 
 def membership(cutoffs: list[tuple[int, int, str, str]]) -> Column:
@@ -185,7 +157,7 @@ class Sensitivity:
     n_variants: int
 
 
-def sensitivity(features: DataFrame, share: float = config.TOP_SHARE, tie_sort_cap: int | None = None) -> Sensitivity:
+def sensitivity(features: DataFrame, share: float = config.TOP_SHARE) -> Sensitivity:
     """Score keys and top-set flags of every reliable segment under every weight set.
 
     The score keys and then the flags are written once as tables under the
@@ -202,7 +174,7 @@ def sensitivity(features: DataFrame, share: float = config.TOP_SHARE, tie_sort_c
     n_rows = keys_df.count()
     n_top = max(1, int(round(n_rows * share))) if n_rows > 0 else 1
     if n_rows > 0:
-        member = membership(select_cutoffs(keys_df, n_top, tie_sort_cap))
+        member = membership(select_cutoffs(keys_df, n_top))
     else:
         member = F.array_repeat(F.lit(False), len(weight_sets))
     keys_df.select("country", "segment_id", member.alias("member")).write.parquet(f"{folder}/flags")

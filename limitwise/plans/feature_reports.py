@@ -38,27 +38,27 @@ def _keyed(spark: SparkSession, data_dir: str, *cols, zones: bool = True, densit
 
 
 def speed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "speed_gap")
+    return _keyed(spark, data_dir, "speed_gap", zones=False, density=False)
 
 
 def speed_gap_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "speed_gap_norm")
+    return _keyed(spark, data_dir, "speed_gap_norm", zones=False, density=False)
 
 
 def road_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "road_mismatch")
+    return _keyed(spark, data_dir, "road_mismatch", zones=False, density=False)
 
 
 def urban_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "urban_flag")
+    return _keyed(spark, data_dir, "urban_flag", zones=False, density=False)
 
 
 def confidence_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "confidence")
+    return _keyed(spark, data_dir, "confidence", zones=False, density=False)
 
 
 def fatality_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "band")
+    return _keyed(spark, data_dir, "band", zones=False, density=False)
 
 
 def bio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def recommended_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "url")
+    return _keyed(spark, data_dir, "url", zones=False, density=False)
 
 
 def helmet_risk_norm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def density_norm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zonal_density_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "pop_density_raw", "cells")
+    return _keyed(spark, data_dir, "pop_density_raw", "cells", zones=False)
 
 
 def vru_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone strictly containing each reliable segment's line point (lowest id), else NULL."""
-    feats = _features(spark, data_dir)
+    feats = _features(spark, data_dir, density=False)
     within = F.col("matched") == "within"
     return feats.select(
         "country", "segment_id",
@@ -121,12 +121,12 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "zone_id", "helmet_rate", "matched")
+    return _keyed(spark, data_dir, "zone_id", "helmet_rate", "matched", density=False)
 
 
 def class_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """India secondary roads posted at 55 km/h, counted per mismatch value."""
-    feats = _features(spark, data_dir)
+    feats = _features(spark, data_dir, zones=False, density=False)
     picked = feats.filter(
         (F.col("country") == "India") & (F.col("road_class") == "secondary") & (F.col("speed_limit") == 55)
     )
@@ -135,7 +135,7 @@ def class_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of reliable segments per country with a density value, before mean fill."""
-    feats = _features(spark, data_dir)
+    feats = _features(spark, data_dir, zones=False)
     agg = feats.groupBy("country").agg(
         F.count(F.lit(1)).alias("n"), F.count("pop_density_raw").alias("covered")
     )

@@ -13,20 +13,29 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limitwise import config
 from limitwise.operators import layers, scoring, sensitivity
 from limitwise.plans.tables import Workspace, _fingerprint
 from limitwise.session import checkpoint_root
 from limitwise.sources.handoff import HandoffStore
 
+# Raise this when a change of the code changes scores; stages of older versions are then not reused.
+METHOD_VERSION = 2
 
 
 class StopRequested(RuntimeError):
     """Raised to stop a run after a given stage (used to exercise restarts)."""
 
 
+def method() -> str:
+    """Everything that decides the scores besides the input: the fixed parameters and the code's version."""
+    parameters = {name: value for name, value in vars(config).items() if name.isupper()}
+    return f"{METHOD_VERSION}|{sorted(parameters.items())!r}"
+
+
 def run_folder(spark: SparkSession, data_dir: str) -> str:
-    """The run's folder: fixed for a given input, so a restart finds its stages."""
-    tag = hashlib.sha1(f"{data_dir}|{_fingerprint(spark, data_dir)}".encode()).hexdigest()[:16]
+    """The run's folder: fixed for a given input and method, so a restart finds its own stages only."""
+    tag = hashlib.sha1(f"{data_dir}|{_fingerprint(spark, data_dir)}|{method()}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/scoring-runs/{tag}"
 
 

@@ -41,11 +41,20 @@ SEGMENT_STATE_SCHEMA = (
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """One feed table read as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(feeds.SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """One feed table read as a stream of its files, with the declared schema.
+
+    The table is a folder of part files of its own name, or files in `folder`
+    whose names begin with the table's.
+    """
+    path = feeds.table_path(folder, table)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(feeds.SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def unified_deliveries(india: DataFrame, thailand: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions import geometry as geo
+from limitwise.functions import risk
 from limitwise.functions import utm
 from limitwise.operators import zones as zone_ops
 from limitwise.plans import feature_reports as fr
@@ -97,8 +98,8 @@ def test_features_and_score_recomputed(spark, data_root, folder):
 
     gap = df.speed_gap.fillna(0.0)
     assert np.allclose(df.speed_gap_norm, _minmax(gap), rtol=0, atol=1e-12)
-    risk = 1.0 - df.helmet_rate
-    want_hr = _minmax(risk.fillna(risk.mean()))
+    no_helmet = 1.0 - df.helmet_rate
+    want_hr = _minmax(no_helmet.fillna(no_helmet.mean()))
     assert np.allclose(df.helmet_risk_norm, want_hr, rtol=0, atol=1e-12, equal_nan=True)
     want_pd = _minmax(df.pop_density_raw.fillna(df.pop_density_raw.mean()))
     assert np.allclose(df.pop_density_norm, want_pd, rtol=0, atol=1e-12, equal_nan=True)
@@ -109,28 +110,32 @@ def test_features_and_score_recomputed(spark, data_root, folder):
     vru = (num / den.where(den > 0)).clip(0.0, 1.0)
     assert np.allclose(df.vru_exposure, vru, rtol=0, atol=1e-12, equal_nan=True)
 
-    lo = df.road_class.map(lambda c: config.SAFE_SYSTEM_RANGES.get(c, (np.nan, np.nan))[0]).astype(float)
-    hi = df.road_class.map(lambda c: config.SAFE_SYSTEM_RANGES.get(c, (np.nan, np.nan))[1]).astype(float)
-    rec = np.rint((lo + (hi - lo) * (1.0 - df.vru_exposure)) / 10.0) * 10.0
-    assert np.allclose(df.recommended, rec, rtol=0, atol=1e-9, equal_nan=True)
     assert np.allclose(df.limit_gap, df.speed_limit - df.recommended, rtol=0, atol=1e-9, equal_nan=True)
 
-    def band(v):
-        if pd.isna(v):
-            return np.nan
-        for ceiling, prob in config.FATALITY_BANDS:
-            if v <= ceiling:
-                return prob
-        return config.FATALITY_ABOVE_LAST
-
-    assert np.allclose(df.bio_risk, df.speed_limit.map(band) * df.vru_exposure, rtol=0, atol=1e-12, equal_nan=True)
-
     scores = sr.score_segments(spark, data_dir).toPandas().merge(df, on=["country", "segment_id"])
     total = sum(scores[c] * w for c, w in config.BASE_WEIGHTS.items())
     want = (total * scores.confidence * 100).round(1)
     assert np.array_equal(scores.score.to_numpy(dtype=float), want.to_numpy(dtype=float), equal_nan=True)
 
 
+def test_recommended_limit_and_bio_risk_of_known_roads(spark):
+    """Expected values worked out by hand."""
+    rows = [
+        ("motorway", 120.0, 0.0, 110.0, 1.00),
+        ("residential", 30.0, 1.0, 10.0, 0.10),
+        ("residential", 31.0, 0.0, 30.0, 0.30),
+        ("living_street", 20.0, 1.0, 0.0, 0.05),
+        ("secondary", 50.0, 0.0, 60.0, 0.80),
+        ("secondary", 60.0, None, None, 0.90),
+        ("track", 60.5, 0.5, None, 1.00),
+        (None, None, 0.5, None, None),
+    ]
+    schema = "road_class string, speed_limit double, vru double, recommended double, band double"
+    df = spark.createDataFrame(rows, schema).withColumn("got_limit", risk.recommended_limit(F.col("road_class"), F.col("vru")))
+    for row in df.withColumn("got_band", risk.fatality_band(F.col("speed_limit"))).collect():
+        assert (row.got_limit, row.got_band) == (row.recommended, row.band), row
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_nearest_without_broadcast_equals_broadcast_path(spark, data_root, folder):
     ws = Workspace.of(spark, str(data_root / folder))

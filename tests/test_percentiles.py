@@ -55,14 +55,11 @@ def test_sample_histogram_covers_every_present_value(spark, data_root):
     assert sum(r.segments for r in hist) == present
 
 
-@pytest.mark.parametrize("whole_cap", [0, 10**9])
-def test_null_group_keys_and_both_paths(spark, whole_cap, monkeypatch):
-    from limitwise.operators import ranking
-
-    monkeypatch.setattr(ranking, "WHOLE_GROUP_SORT_CAP", whole_cap)
+@pytest.mark.parametrize("buckets", [2, 1024])
+def test_null_group_keys(spark, buckets):
     # Made-up values for the test: a NULL group key among ordinary ones.
     rows = [(None, float(v)) for v in range(50)] + [("x", float(v) / 3) for v in range(200, 0, -1)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(3)
-    got = {r.g: r._q for r in ranking.exact_percentiles(df, ["g"], "v", QS, cap=20).collect()}
+    got = {r.g: r._q for r in exact_percentiles(df, ["g"], "v", QS, buckets=buckets).collect()}
     assert got[None] == pytest.approx([_linear([float(v) for v in range(50)], q) for q in QS], rel=1e-12)
     assert got["x"] == pytest.approx([_linear([v / 3 for v in range(1, 201)], q) for q in QS], rel=1e-12)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from limitwise.operators import density, landing
 from limitwise.operators.ranking import global_positions
 from limitwise.plans import audit_reports as ar
+from limitwise.plans import profile_reports as pr
 from limitwise.plans import score_reports as sr
 from limitwise.plans.tables import Workspace
 
@@ -48,3 +49,17 @@ def test_rank_decision_scans_three_columns(spark, data_root):
     plan = _plan(landing.current_rank_factor(ws.india_raw(), "DISSOLVE_ID"))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert schemas and all("geometry" not in s and "StreetImageLink" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("report", ["sample_histogram", "describe_fields"])
+def test_percentiles_gather_no_values(spark, data_root, report, monkeypatch):
+    """The passes over the values end in partial counts; no join multiplies or moves them."""
+    from limitwise.operators import ranking
+
+    plans = []
+    joined = ranking._on_keys
+    monkeypatch.setattr(ranking, "_on_keys", lambda *args: plans.append(joined(*args)) or plans[-1])
+    getattr(pr, report)(spark, str(data_root / "sf0.001")).collect()
+    assert plans
+    for df in plans:
+        assert "CartesianProduct" not in _plan(df) and "SortMergeJoin" not in _plan(df) and "Exchange hash" not in _plan(df)

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from limitwise import config
-from limitwise.operators.sensitivity import sensitivity, weight_variants
+from limitwise.operators import sensitivity as sensitivity_ops
+from limitwise.operators.sensitivity import weight_variants
 from limitwise.plans import score_reports as sr
 from limitwise.plans.tables import Workspace
 
@@ -63,19 +64,12 @@ def test_weight_grid_has_84_variants_summing_to_one():
     assert dict(config.BASE_WEIGHTS) not in variants
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_large_tie_path_gives_the_same_top_sets(spark, data_root, folder):
-    """With the tie-sort cap at 0 every variant takes the global-position path."""
-    data_dir = str(data_root / folder)
-    feats = Workspace.of(spark, data_dir).features()
-    cols = ["country", "segment_id", *config.BASE_WEIGHTS, "confidence"]
-    pdf = feats.select(*cols).toPandas().astype({c: "float64" for c in cols[2:]})
-    sets, n = _top_sets(pdf, [dict(config.BASE_WEIGHTS)] + weight_variants())
-    result = sensitivity(feats, tie_sort_cap=0)
-    assert result.n_top == n
-    got = [set() for _ in sets]
-    for r in result.rows.select("country", "segment_id", "member").collect():
-        for v, flag in enumerate(r.member):
-            if flag:
-                got[v].add((r.country, r.segment_id))
-    assert got == sets
+def test_thousands_of_ties_are_cut_by_counts_alone(spark, monkeypatch):
+    """Made-up score keys, nearly all tied, found in ranges of 16 positions a pass."""
+    monkeypatch.setattr(sensitivity_ops, "RANGES_PER_PASS", 16)
+    rows = [("India" if i % 3 else "Thailand", f"{i * 7919 % 5000:05d}", [5 if i % 50 else 9, i % 2]) for i in range(5000)]
+    keys = spark.createDataFrame(rows, "country string, segment_id string, keys array<int>").repartition(5)
+    got = sensitivity_ops.select_cutoffs(keys, 1000)
+    for variant, key, country, segment_id in got:
+        ordered = sorted((-row[2][variant], row[0], row[1]) for row in rows)
+        assert (-key, country, segment_id) == ordered[999]

@@ -93,3 +93,14 @@ def test_stream_equals_batch_across_restart(spark, data_root, folder):
     got_days = deliveries.daily_windows(spark, root)
     day_cols = ["country", "day", "rows", "ids", "late"]
     assert sorted(_rows(got_days, day_cols)) == sorted(_rows(want_days, day_cols))
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, data_root):
+    src = str(data_root / "odd")
+    scratch = Path(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    for table in (feeds.INDIA_FEED, feeds.THAILAND_FEED):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(str(scratch / "parts" / f"{table}.parquet"))
+    whole = deliveries.current_segments(spark, deliveries.ingest(spark, src, str(scratch / "a")))
+    parts = deliveries.current_segments(spark, deliveries.ingest(spark, str(scratch / "parts"), str(scratch / "b")))
+    assert whole.count() == parts.count() > 0
+    assert whole.exceptAll(parts).count() == 0
