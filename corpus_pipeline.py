@@ -36,7 +36,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group whose five-word shingles overlap by 80 % or more."""
-    return _kept(docs.dropDuplicates(["doc_id"]), near_duplicates(docs).filter("id = component_id"))
+    return _kept(docs, near_duplicates(docs).filter("id = component_id")).dropDuplicates(["doc_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
