@@ -24,6 +24,8 @@ from limitwise.llm.tokens import ID_BYTES, TextEncoder, text_encoder
 
 PIECE_CHARS = 1 << 15
 WINDOW_CHARS = 64
+# Short texts encoded, decoded and handed back together.
+TEXTS_AT_ONCE = 512
 
 Spans = list[tuple[int, int, int]]
 
@@ -97,11 +99,13 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            ids = encoder.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
-                ["id", "ids", "decoded"],
-            )
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = encoder.encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
+                    ["id", "ids", "decoded"],
+                )
 
     def encode_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)

@@ -14,8 +14,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# Words kept per Python worker; the memory for them stays below about 300 MB.
-_KEPT_WORDS = 1_500_000
+# Words kept per Python worker; the memory for them stays below about 250 MB.
+_KEPT_WORDS = 1_000_000
+# Texts are split into words in runs of about this many characters, as words take ten times the memory of text.
+_RUN_CHARS = 1 << 20
 _MARKS = b".,;:!?"
 
 
@@ -60,9 +62,21 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; None counts as empty."""
+        found: list[bytes] = []
+        run: list[str] = []
+        size = 0
+        for text in texts:
+            run.append(text or "")
+            size += len(run[-1])
+            if size >= _RUN_CHARS:
+                found += self._encode_run(run)
+                run, size = [], 0
+        return found + self._encode_run(run)
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
-            return self._plain([text or "" for text in texts])
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+            return self._plain(texts)
+        split = [text.encode("utf-8", "replace").split() for text in texts]
         known = self._known
         if len(known) > _KEPT_WORDS:
             known.clear()
