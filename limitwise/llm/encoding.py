@@ -26,6 +26,8 @@ PIECE_CHARS = 1 << 15
 WINDOW_CHARS = 64
 # Short texts encoded, decoded and handed back together.
 TEXTS_AT_ONCE = 512
+# Decoding needs memory of its own, so fewer words are kept than by jobs that only encode.
+DECODER_KEPT_WORDS = 300_000
 
 Spans = list[tuple[int, int, int]]
 
@@ -97,7 +99,7 @@ def encode_documents(
     length = F.char_length("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, DECODER_KEPT_WORDS)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -108,13 +110,13 @@ def encode_documents(
                 )
 
     def encode_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, DECODER_KEPT_WORDS)
         for batch in batches:
             ids = encoder.encode(batch.column("text").to_pylist())
             yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, DECODER_KEPT_WORDS)
         rows = rows.sort_values("piece")
         ids = join_pieces(encoder, list(zip(rows["text"], rows["ids"], strict=True)))
         return pd.DataFrame({"id": rows["id"].iloc[:1], "ids": [ids], "decoded": [encoder.decode(ids)]})

@@ -14,8 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# Words kept per Python worker; the memory for them stays below about 250 MB.
-_KEPT_WORDS = 1_000_000
+# Words kept per Python worker, unless told otherwise; the memory for them stays below about 250 MB.
+KEPT_WORDS = 1_000_000
 # Texts are split into words in runs of about this many characters, as words take ten times the memory of text.
 _RUN_CHARS = 1 << 20
 _MARKS = b".,;:!?"
@@ -29,13 +29,14 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers, without special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = not self._plain([" \t\n\r\x0b\x0c"])[0]
         self._marks_apart = self._separates_marks()
         self._known: dict[bytes, bytes] = {}
+        self._kept_words = kept_words
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -78,7 +79,7 @@ class TextEncoder:
             return self._plain(texts)
         split = [text.encode("utf-8", "replace").split() for text in texts]
         known = self._known
-        if len(known) > _KEPT_WORDS:
+        if len(known) > self._kept_words:
             known.clear()
         self._learn(set().union(*split).difference(known))
         return [b"".join(map(known.__getitem__, words)) for words in split]
@@ -88,7 +89,7 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, kept_words: int = KEPT_WORDS) -> TextEncoder:
     """The encoder of this Python process; its known words serve all tasks that run here."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path)
+    return TextEncoder(path, kept_words)
