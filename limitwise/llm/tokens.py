@@ -14,8 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# Words kept per Python worker, unless told otherwise; the memory for them stays below about 250 MB.
-KEPT_WORDS = 1_000_000
+# Words kept per Python worker, unless told otherwise; the memory for them stays below about 350 MB.
+KEPT_WORDS = 1_500_000
 # Texts are split into words in runs of about this many characters, as words take ten times the memory of text.
 _RUN_CHARS = 1 << 20
 _MARKS = b".,;:!?"
