@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limitwise.llm.byte_tokens import byte_tokenizer
 from limitwise.llm.encoding import encode_documents
 from limitwise.llm.host_reputation import judge_urls
 from limitwise.llm.near_duplicates import near_duplicates
@@ -22,9 +23,15 @@ from limitwise.llm.token_files import read_token_files, write_token_files
 from limitwise.llm.tokens import ID_BYTES, default_tokenizer
 from limitwise.llm.top_k import top_k
 from limitwise.llm.warc import read_archives, write_archives
+from limitwise.llm.whitening import whiten
+from limitwise.llm.windows import pack_windows
 
 SHARDS = 40
 END_ID = 2
+WINDOW_END_ID = 1
+# Embeddings are whitened in steps of 1/64, counted from an offset that keeps them positive.
+WHITENING_STEPS = 64
+WHITENING_OFFSET = 1_000_000
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -86,6 +93,12 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer()).withColumnRenamed("id", "doc_id")
 
 
+def token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training windows of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_windows(docs, byte_tokenizer(), WINDOW_END_ID).withColumnRenamed("id", "doc_id")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read them back and list the records."""
     return read_archives(write_archives(read_table(spark, data_dir, "pages"))).select(
@@ -99,3 +112,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 uncorrelated components of every embedding whose entries are all finite numbers."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    # Entries that a long can't hold count as its largest quarter.
+    steps = F.transform("embedding", lambda c: F.least(F.greatest(F.floor(c.cast("double") * WHITENING_STEPS), F.lit(-(1 << 61))), F.lit(1 << 61)))
+    integers = vectors.filter(finite).select("vec_id", F.transform(steps, lambda x: x + WHITENING_OFFSET).alias("x"))
+    return whiten(integers, "vec_id", "x").select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error",
+    )
