@@ -64,6 +64,14 @@ HIGH_WEIGHT = 8
 OTHER_WEIGHT = 6
 LINE_OPACITY = 0.85
 
+# Names under which exports deliver the fields a feed can't do without; the
+# first one that a feed has is read.
+FIELD_NAMES: dict[str, list[str]] = {
+    "segment id": ["DISSOLVE_ID", "OBJECTID"],
+    "road class": ["RoadClass", "class"],
+    "sample size": ["Sample_Size_Total", "SampleSizeTotal"],
+}
+
 # Country boxes for feed detection, tested in this order; edges inclusive.
 COUNTRY_BOXES: list[tuple[str, tuple[float, float], tuple[float, float]]] = [
     ("India", (68.0, 97.0), (8.0, 37.0)),

@@ -8,11 +8,14 @@ are one-row aggregates joined back by broadcast, never driver round trips.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions.numeric import nan_to_null, parse_decimal
+from limitwise.sources import feeds
 
 UNIFIED_COLUMNS = [
     "country",
@@ -115,23 +118,34 @@ def thailand_columns() -> dict[str, Column]:
     }
 
 
-def reliable_flag(country: Column) -> Column:
-    """The reliability rule; any NULL in it counts as not reliable."""
-    gate = F.when(country == "India", F.col("exclude_flag") == 0).otherwise(F.col("analysis_status") == "Valid")
+def reliable_flag(country: Column, unfiltered: Collection[str] = ()) -> Column:
+    """The reliability rule; any NULL in it counts as not reliable.
+
+    For the countries of `unfiltered`, whose feeds have no filter column, the
+    sample size alone decides.
+    """
+    gate = F.when(country.isin(*unfiltered), F.lit(True)) if unfiltered else F
+    gate = gate.when(country == "India", F.col("exclude_flag") == 0).otherwise(F.col("analysis_status") == "Valid")
     return F.coalesce(gate & (F.col("sample_size") >= config.MIN_SAMPLE), F.lit(False))
 
 
+def _with_filter_column(raw: DataFrame, feed: str) -> DataFrame:
+    """`raw` with its feed's filter column, NULL where the feed lacks it."""
+    name = feeds.FILTER_COLUMNS[feed]
+    return raw if name in raw.columns else raw.withColumn(name, F.lit(None).cast(feeds.SCHEMAS[feed][name].dataType))
+
+
 def harmonise_india(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
     """Every India row in unified names; the rank rescale is decided over `raw` unless given."""
     cols = india_columns()
-    out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
+    out = _with_rank(_with_filter_column(raw, feeds.INDIA_FEED), factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 
 
 def harmonise_thailand(raw: DataFrame, factor: DataFrame | None = None) -> DataFrame:
     """Every Thailand row in unified names; the rank rescale is decided over `raw` unless given."""
     cols = thailand_columns()
-    out = _with_rank(raw, factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
+    out = _with_rank(_with_filter_column(raw, feeds.THAILAND_FEED), factor).select(*[c.alias(n) for n, c in cols.items()], "rank_pct", "delivered_at", "geometry", "measured_to")
     return out
 
 
@@ -140,6 +154,8 @@ def land_feeds(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
 
     One row per (country, segment_id): unified columns plus the pass-through
     columns needed later (flags, percent over, link, geometry, measurement).
+    A feed without its filter column (see `feeds.resolve_columns`) has no
+    segment excluded by it.
     """
     india = harmonise_india(
         current_deliveries(india_raw, "DISSOLVE_ID"), current_rank_factor(india_raw, "DISSOLVE_ID")
@@ -148,7 +164,9 @@ def land_feeds(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
         current_deliveries(thailand_raw, "OBJECTID"), current_rank_factor(thailand_raw, "OBJECTID")
     )
     stacked = india.unionByName(thailand)
-    return stacked.withColumn("ok", reliable_flag(F.col("country"))).select(*UNIFIED_COLUMNS, *PASS_THROUGH)
+    given = {feeds.INDIA_FEED: india_raw, feeds.THAILAND_FEED: thailand_raw}
+    unfiltered = [feeds.FEED_COUNTRY[feed] for feed, raw in given.items() if feeds.FILTER_COLUMNS[feed] not in raw.columns]
+    return stacked.withColumn("ok", reliable_flag(F.col("country"), unfiltered)).select(*UNIFIED_COLUMNS, *PASS_THROUGH)
 
 
 def reliable(landed: DataFrame) -> DataFrame:

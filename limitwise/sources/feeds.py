@@ -1,14 +1,22 @@
 """Declared schemas and readers for the raw segment feeds, zone layers and cells.
 
-Feeds are read with their declared schema rather than an inferred one, so a
-file with a drifted type fails loudly at the scan instead of deep in a job.
+Feeds are read with their declared types rather than inferred ones, so a file
+with a drifted type fails loudly at the scan instead of deep in a job. Exports
+differ in some column names and leave others out; names are resolved from the
+file's own schema while the plan is built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limitwise import config
+from limitwise.functions.numeric import parse_decimal
+
 VERTEX = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
 LINE = T.ArrayType(VERTEX)
 POLYGON = T.ArrayType(T.ArrayType(VERTEX))
@@ -100,6 +108,48 @@ SCHEMAS = {
 FEED_COUNTRY = {INDIA_FEED: "India", THAILAND_FEED: "Thailand"}
 FEED_ID = {INDIA_FEED: "DISSOLVE_ID", THAILAND_FEED: "OBJECTID"}
 
+# Columns a feed may lack. Without a filter column nothing is excluded by it.
+FILTER_COLUMNS = {INDIA_FEED: "ExcludeFromSpeedSPI", THAILAND_FEED: "AnalysisStatus"}
+OPTIONAL_COLUMNS = {
+    *FILTER_COLUMNS.values(), "SampleSize_avg", "UrbanPC", "LandUse", "RoadLength", "PercentOverLimit",
+    "StreetImageLink", "ProvinceCode", "measured_to",
+}
+
+
+def column_names(present: Collection[str], feed: str) -> dict[str, str | None]:
+    """For each declared column of a feed, the name it has among `present`, or None where it may be missing.
+
+    Raises ValueError, naming the field, when the feed has none of the names
+    of a field it can't do without.
+    """
+    found: dict[str, str | None] = {}
+    for column in SCHEMAS[feed].fieldNames():
+        field, names = next(((f, n) for f, n in config.FIELD_NAMES.items() if column in n), (column, [column]))
+        found[column] = next((name for name in names if name in present), None)
+        if found[column] is None and column not in OPTIONAL_COLUMNS:
+            raise ValueError(f"{feed}: no column for the {field}; expected {' or '.join(names)}")
+    return found
+
+
+def resolve_columns(raw: DataFrame, feed: str) -> DataFrame:
+    """A feed under its declared names and types, whatever its export calls them.
+
+    Missing optional columns become NULL, but a missing filter column stays
+    away, which tells landing not to filter by it. Text in a numeric column is
+    read as a number where it is one.
+    """
+    columns = []
+    for column, name in column_names(raw.columns, feed).items():
+        kind = SCHEMAS[feed][column].dataType
+        if name is not None:
+            value = F.col(f"`{name}`")
+            if isinstance(kind, T.NumericType) and isinstance(raw.schema[name].dataType, T.StringType):
+                value = parse_decimal(value)
+            columns.append(value.cast(kind).alias(column))
+        elif column != FILTER_COLUMNS[feed]:
+            columns.append(F.lit(None).cast(kind).alias(column))
+    return raw.select(*columns)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -110,9 +160,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A segment feed from `data_dir` with its declared names and types, under whichever names its files have."""
+    path = table_path(data_dir, feed)
+    names = column_names(spark.read.parquet(path).columns, feed)
+    stored = T.StructType([T.StructField(name, SCHEMAS[feed][column].dataType) for column, name in names.items() if name])
+    return resolve_columns(spark.read.schema(stored).parquet(path), feed)
+
+
 def read_india(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INDIA_FEED)
+    return read_feed(spark, data_dir, INDIA_FEED)
 
 
 def read_thailand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, THAILAND_FEED)
+    return read_feed(spark, data_dir, THAILAND_FEED)
