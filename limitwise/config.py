@@ -99,6 +99,8 @@ WEAK_CORRELATION = 0.3
 # Population density: buffer around each line, and the raster's nodata value.
 DENSITY_BUFFER_M = 100.0
 DENSITY_NODATA = -99999.0
+# Area of a raster cell at the equator, in square kilometres; it shrinks with the cosine of the latitude.
+DENSITY_CELL_KM2 = 0.0123643
 
 # Map layers: simplification tolerance and snapping grid, in degrees.
 SCORED_SIMPLIFY_DEG = 0.0003

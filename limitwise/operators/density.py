@@ -1,12 +1,8 @@
 """Zonal mean of population-density cells within a buffer of each segment line.
 
-A distance join done as a bucketed equi-join: both sides are keyed by square
-metric buckets of the country's UTM grid. Each line visits the buckets of
-points sampled along its edges plus their eight neighbours; with bucket side
-B and sample spacing B/2, every cell within the buffer lies in one of them
-(buffer + B/4 < B). The exact point-to-line distance then filters the pairs.
-Both sides grow with the data, so nothing is broadcast; AQE splits skewed
-buckets of dense areas.
+Candidate pairs of edge and cell come from the bucketed join of `nearby`, so
+work grows with the length of the lines. A raster covers whole countries; its
+cells are first reduced to the tiles that hold roads, before any shuffle.
 """
 
 from __future__ import annotations
@@ -17,88 +13,49 @@ from pyspark.sql import functions as F
 from limitwise import config
 from limitwise.functions import geometry as geo
 from limitwise.functions import utm
+from limitwise.operators.nearby import line_edges, near_pairs
 
-BUCKET_M = 250.0
+# Tiles in degrees. A country has at most some 100,000 of them, so they can be broadcast.
+TILE_DEG = 0.1
+# Beyond any buffer, and beyond what a long edge departs from its box in degrees.
+TILE_MARGIN_DEG = 0.01
 
 
-def _check_bucket(buffer_m: float, bucket_m: float) -> None:
-    if buffer_m + bucket_m / 4.0 >= bucket_m:
-        raise ValueError("bucket side must exceed 4/3 of the buffer distance")
+def road_tiles(segments: DataFrame) -> DataFrame:
+    """Distinct (country, tx, ty): the tiles in or beside which a line has an edge."""
+    edge = segments.filter(~geo.is_empty_line(F.col("geometry"))).select("country", F.explode(geo.edges(F.col("geometry"))).alias("e"))
+    for tile, a, b in (("tx", "ax", "bx"), ("ty", "ay", "by")):
+        ends = F.col("e")[a], F.col("e")[b]
+        edge = edge.withColumn(tile, F.explode(F.sequence(
+            F.floor((F.least(*ends) - TILE_MARGIN_DEG) / TILE_DEG), F.floor((F.greatest(*ends) + TILE_MARGIN_DEG) / TILE_DEG)
+        )))
+    return edge.select("country", "tx", "ty").distinct()
 
 
-def usable_cells(cells: DataFrame, bucket_m: float = BUCKET_M) -> DataFrame:
-    """Cells with data, projected, keyed by their own bucket and its 8 neighbours.
-
-    Returns (country, bx, by, cell_id, x, y, density), nine rows per cell.
-    """
-    meridian = utm.country_meridian(F.col("country"))
-    kept = cells.filter((F.col("density") != F.lit(config.DENSITY_NODATA)) & meridian.isNotNull())
-    projected = utm.project_columns(kept, "lon", "lat", meridian)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    own_x = F.floor(F.col("x") / bucket_m).cast("long")
-    own_y = F.floor(F.col("y") / bucket_m).cast("long")
-    return projected.select(
-        "country", "cell_id", "x", "y", F.col("density").cast("double").alias("density"),
-        F.explode(F.transform(offsets, lambda o: F.struct((own_x + o["dx"]).alias("bx"), (own_y + o["dy"]).alias("by")))).alias("b"),
-    ).select("country", F.col("b.bx").alias("bx"), F.col("b.by").alias("by"), "cell_id", "x", "y", "density")
-
-
-def line_edges(segments: DataFrame) -> DataFrame:
-    """(country, segment_id, edges_xy): each non-empty line's edges in its country's UTM grid."""
+def usable_cells(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """Cells with data in tiles that hold roads: (country, cell_id, lon, lat, x, y, density), x and y in UTM metres."""
     meridian = utm.country_meridian(F.col("country"))
-    projected = segments.filter(~geo.is_empty_line(F.col("geometry")) & meridian.isNotNull()).select(
-        "country", "segment_id", utm.project_points(F.col("geometry"), meridian).alias("_xy")
+    density = F.col("density")
+    known = cells.filter((density != F.lit(config.DENSITY_NODATA)) & ~F.isnan(density) & meridian.isNotNull())
+    tiled = known.withColumns({"tx": F.floor(F.col("lon") / TILE_DEG), "ty": F.floor(F.col("lat") / TILE_DEG)})
+    beside = tiled.join(F.broadcast(road_tiles(segments)), ["country", "tx", "ty"], "left_semi")
+    return utm.project_columns(beside, "lon", "lat", meridian).select(
+        "country", "cell_id", "lon", "lat", "x", "y", density.cast("double").alias("density")
     )
-    return projected.select("country", "segment_id", geo.edges(F.col("_xy"), "x", "y").alias("edges_xy"))
-
 
-def line_buckets(edges_df: DataFrame, bucket_m: float = BUCKET_M) -> DataFrame:
-    """(country, segment_id, bx, by): distinct buckets of points sampled every B/2 along each line."""
-    step = bucket_m / 2.0
 
-    def edge_buckets(e):
-        length = F.sqrt((e["bx"] - e["ax"]) ** 2 + (e["by"] - e["ay"]) ** 2)
-        k = F.greatest(F.ceil(length / step), F.lit(1)).cast("int")
-        return F.transform(
-            F.sequence(F.lit(0), k),
-            lambda i: F.struct(
-                F.floor((e["ax"] + (e["bx"] - e["ax"]) * i / k) / bucket_m).cast("long").alias("bx"),
-                F.floor((e["ay"] + (e["by"] - e["ay"]) * i / k) / bucket_m).cast("long").alias("by"),
-            ),
-        )
-
-    visited = F.array_distinct(F.flatten(F.transform("edges_xy", edge_buckets)))
-    return edges_df.select("country", "segment_id", F.explode(visited).alias("b")).select(
-        "country", "segment_id", F.col("b.bx").alias("bx"), F.col("b.by").alias("by")
-    )
-
-
-def zonal_mean(
-    segments: DataFrame,
-    cells: DataFrame,
-    buffer_m: float = config.DENSITY_BUFFER_M,
-    bucket_m: float = BUCKET_M,
-) -> DataFrame:
+def zonal_mean(segments: DataFrame, cells: DataFrame, buffer_m: float = config.DENSITY_BUFFER_M) -> DataFrame:
     """Mean density of the cells whose centre lies within `buffer_m` of each line.
 
     segments: (country, segment_id, geometry). Returns one row per input
     segment: (country, segment_id, pop_density_raw, cells); NULL mean and 0
     cells when no cell counts (also for NULL/empty lines and countries
     without cells).
-
-    Candidate (segment, cell) pairs come from an equi-join of the buckets a
-    line visits with the cells' neighbourhood buckets; only those candidates
-    are joined to the line edges for the exact distance test, and each cell
-    counts once per segment.
     """
-    _check_bucket(buffer_m, bucket_m)
-    usable = usable_cells(cells, bucket_m)
     # Lines of a country without cells can meet none: leave them out of the join (one row per country).
     with_cells = cells.filter(F.col("density") != F.lit(config.DENSITY_NODATA)).select("country").distinct()
-    edges_df = line_edges(segments.join(F.broadcast(with_cells), "country", "left_semi"))
-    candidates = line_buckets(edges_df, bucket_m).join(usable, ["country", "bx", "by"])
-    measured = candidates.join(edges_df, ["country", "segment_id"])
-    near = measured.filter(geo.min_edge_distance(F.col("edges_xy"), F.col("x"), F.col("y")) <= buffer_m)
+    lines = line_edges(segments.join(F.broadcast(with_cells), "country", "left_semi"))
+    near = near_pairs(lines, usable_cells(cells, segments), buffer_m)
     per_cell = near.groupBy("country", "segment_id", "cell_id").agg(F.first("density").alias("density"))
     means = per_cell.groupBy("country", "segment_id").agg(
         F.avg("density").alias("pop_density_raw"), F.count(F.lit(1)).alias("cells")

@@ -14,8 +14,6 @@ from limitwise import config
 from limitwise.functions import geometry as geo
 from limitwise.functions import risk
 from limitwise.functions.numeric import minmax_scale
-from limitwise.operators import density as density_ops
-from limitwise.operators import zones as zone_ops
 
 
 def row_features(df: DataFrame) -> DataFrame:
@@ -30,24 +28,10 @@ def row_features(df: DataFrame) -> DataFrame:
     })
 
 
-def with_line_point(df: DataFrame) -> DataFrame:
-    """Representative point (lon, lat) of each line."""
+def line_points(segments: DataFrame) -> DataFrame:
+    """(country, segment_id, lon, lat): the representative point of each line."""
     point = geo.line_point(F.col("geometry"))
-    return df.withColumns({"lon": point["lon"], "lat": point["lat"]})
-
-
-def with_zones(df: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone, helmet rate and how it was matched, for each row with a line point."""
-    return zone_ops.zone_nearest(df, zones).withColumn("helmet_risk", F.lit(1.0) - F.col("helmet_rate"))
-
-
-def with_density(df: DataFrame, lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """Raw zonal density mean and the number of cells it is taken over.
-
-    `lines` holds (country, segment_id, geometry) of the same rows as `df`.
-    """
-    means = density_ops.zonal_mean(lines, cells)
-    return df.join(means, ["country", "segment_id"], "left")
+    return segments.select("country", "segment_id", point["lon"].alias("lon"), point["lat"].alias("lat"))
 
 
 def _mean_filled_bounds(col: str, prefix: str) -> list:
@@ -106,26 +90,24 @@ def exposure_features(df: DataFrame, has_zones: bool, has_density: bool) -> Data
 
 def segment_features(
     reliable_rows: DataFrame,
-    zones: DataFrame | None = None,
-    cells: DataFrame | None = None,
+    placements: DataFrame | None = None,
+    densities: DataFrame | None = None,
 ) -> DataFrame:
     """All risk features of the reliable segments.
 
-    zones: the zone table of `zone_rates`, or None when no helmet layer is
-    available. cells: density cells, or None when no raster is available.
-    Either missing component drops out of the exposure blend.
+    placements: the zone of each segment (`zones.zone_nearest` over its line
+    point), or None when no helmet layer is available. densities: the
+    population density beside each segment (`density.zonal_mean`), or None
+    when no raster is available. Either missing component drops out of the
+    exposure blend.
     """
     df = row_features(reliable_rows)
-    if zones is not None:
-        df = with_zones(with_line_point(df), zones)
-    if cells is not None:
-        df = with_density(df, reliable_rows.select("country", "segment_id", "geometry"), cells)
-    if zones is not None or cells is not None:
-        # The global statistics and the rows both read the joined table:
-        # checkpoint it so the spatial joins run once.
-        df = df.checkpoint(eager=True)
-    df = scale_globally(df, zones is not None, cells is not None)
-    return exposure_features(df, zones is not None, cells is not None)
+    if placements is not None:
+        df = df.join(placements, ["country", "segment_id"], "left").withColumn("helmet_risk", F.lit(1.0) - F.col("helmet_rate"))
+    if densities is not None:
+        df = df.join(densities, ["country", "segment_id"], "left")
+    df = scale_globally(df, placements is not None, densities is not None)
+    return exposure_features(df, placements is not None, densities is not None)
 
 
 FEATURE_COLUMNS = [

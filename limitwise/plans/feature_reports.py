@@ -82,7 +82,7 @@ def density_norm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zonal_density_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "pop_density_raw", "cells", zones=False)
+    return Workspace.of(spark, data_dir).densities().select("country", "segment_id", "pop_density_raw", "cells")
 
 
 def vru_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,8 @@ def zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone strictly containing each reliable segment's line point (lowest id), else NULL."""
-    feats = _features(spark, data_dir, density=False)
     within = F.col("matched") == "within"
-    return feats.select(
+    return Workspace.of(spark, data_dir).placements().select(
         "country", "segment_id",
         F.when(within, F.col("zone_id")).alias("zone_id"),
         F.when(within, F.col("helmet_rate")).alias("helmet_rate"),
@@ -121,7 +120,7 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _keyed(spark, data_dir, "zone_id", "helmet_rate", "matched", density=False)
+    return Workspace.of(spark, data_dir).placements().select("country", "segment_id", "zone_id", "helmet_rate", "matched")
 
 
 def class_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +134,7 @@ def class_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of reliable segments per country with a density value, before mean fill."""
-    feats = _features(spark, data_dir, zones=False)
-    agg = feats.groupBy("country").agg(
+    agg = Workspace.of(spark, data_dir).densities().groupBy("country").agg(
         F.count(F.lit(1)).alias("n"), F.count("pop_density_raw").alias("covered")
     )
     pct = F.rint(100.0 * F.col("covered") / F.col("n") * 10.0) / 10.0

@@ -12,9 +12,12 @@ stage rather than the whole chain. A new session whose input files differ
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from limitwise.operators import density as density_ops
 from limitwise.operators import features as feature_ops
 from limitwise.operators import landing, scoring
 from limitwise.operators import zones as zone_ops
@@ -85,8 +88,16 @@ class Workspace:
             feeds.read_table(self.spark, self.data_dir, feeds.THAILAND_ZONES),
         )
 
-    def cells(self) -> DataFrame:
-        return feeds.read_table(self.spark, self.data_dir, feeds.DENSITY_CELLS)
+    def all_zones(self) -> DataFrame:
+        """Both zone layers, those without a usable helmet rate included."""
+        return zone_ops.zone_rates(
+            feeds.read_table(self.spark, self.data_dir, feeds.INDIA_ZONES),
+            feeds.read_table(self.spark, self.data_dir, feeds.THAILAND_ZONES).withColumn("INCLUDE", F.lit("Y")),
+        )
+
+    def cells(self, rasters: Collection[str] = (feeds.DENSITY_CELLS,)) -> DataFrame:
+        """Cells of the given density tables, none for a table that is absent."""
+        return feeds.read_cells(self.spark, self.data_dir, rasters)
 
     # stages
     def landed(self) -> DataFrame:
@@ -99,18 +110,35 @@ class Workspace:
     def low_confidence(self) -> DataFrame:
         return landing.low_confidence(self.landed())
 
-    def features(self, with_zones: bool = True, with_density: bool = True) -> DataFrame:
+    def placements(self) -> DataFrame:
+        """The zone of each reliable segment."""
+        return self.store.get_or_build(
+            "zone_placements", lambda: zone_ops.zone_nearest(feature_ops.line_points(self.reliable()), self.zones())
+        )
+
+    def densities(self, rasters: Collection[str] = (feeds.DENSITY_CELLS,)) -> DataFrame:
+        """The population density beside each reliable segment, from the given density tables."""
+        lines = self.reliable().select("country", "segment_id", "geometry")
+        return self.store.get_or_build(
+            "-".join(["densities", *rasters]), lambda: density_ops.zonal_mean(lines, self.cells(rasters))
+        )
+
+    def features(
+        self, with_zones: bool = True, with_density: bool = True, rasters: Collection[str] = (feeds.DENSITY_CELLS,)
+    ) -> DataFrame:
         """All features of the reliable segments, with the chosen exposure layers."""
-        name = f"features_z{int(with_zones)}_d{int(with_density)}"
+        name = "-".join([f"features_z{int(with_zones)}", *(rasters if with_density else ["no_density"])])
         return self.store.get_or_build(
             name,
             lambda: feature_ops.segment_features(
                 self.reliable(),
-                self.zones() if with_zones else None,
-                self.cells() if with_density else None,
+                self.placements() if with_zones else None,
+                self.densities(rasters) if with_density else None,
             ),
         )
 
-    def scored(self, with_zones: bool = True, with_density: bool = True) -> DataFrame:
+    def scored(
+        self, with_zones: bool = True, with_density: bool = True, rasters: Collection[str] = (feeds.DENSITY_CELLS,)
+    ) -> DataFrame:
         """Features plus score and risk tier of the reliable segments."""
-        return scoring.score_segments(self.features(with_zones, with_density))
+        return scoring.score_segments(self.features(with_zones, with_density, rasters))

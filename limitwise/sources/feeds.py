@@ -26,6 +26,8 @@ THAILAND_FEED = "road_segments_th"
 INDIA_ZONES = "helmet_zones_in"
 THAILAND_ZONES = "helmet_zones_th"
 DENSITY_CELLS = "density_cells_in"
+THAILAND_DENSITY_CELLS = "density_cells_th"
+PLACES = "places"
 
 
 def _fields(spec: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -96,12 +98,22 @@ DENSITY_SCHEMA = _fields([
     ("density", T.FloatType()),
 ])
 
+PLACES_SCHEMA = _fields([
+    ("place_id", T.LongType()),
+    ("country", T.StringType()),
+    ("category", T.StringType()),
+    ("lon", T.DoubleType()),
+    ("lat", T.DoubleType()),
+])
+
 SCHEMAS = {
     INDIA_FEED: INDIA_SCHEMA,
     THAILAND_FEED: THAILAND_SCHEMA,
     INDIA_ZONES: INDIA_ZONES_SCHEMA,
     THAILAND_ZONES: THAILAND_ZONES_SCHEMA,
     DENSITY_CELLS: DENSITY_SCHEMA,
+    THAILAND_DENSITY_CELLS: DENSITY_SCHEMA,
+    PLACES: PLACES_SCHEMA,
 }
 
 # Which feed table holds which country's segments, and its id column.
@@ -160,6 +172,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_cells(spark: SparkSession, data_dir: str, rasters: Collection[str]) -> DataFrame:
+    """The cells of all given density tables; a table that is not there has none."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = spark.createDataFrame([], DENSITY_SCHEMA)
+    for name in rasters:
+        path = files.Path(table_path(data_dir, name))
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            found = found.unionByName(read_table(spark, data_dir, name))
+    return found
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A segment feed from `data_dir` with its declared names and types, under whichever names its files have."""
     path = table_path(data_dir, feed)
