@@ -28,6 +28,11 @@ _GROWTH = 4
 _LEVELS = 8
 # From this level on (16 km) a country has so few squares, 40,000 at most for each category, that they are broadcast.
 _FEW_FROM = 3
+# Half the diagonal of a square of side 1, and a little for rounding.
+_HALF_DIAGONAL = 0.7072
+_ROUNDING_M = 0.001
+# A line is covered by circles up to this radius while squares are searched.
+_DISC_M = 1000.0
 SEGMENT = ["country", "segment_id"]
 
 
@@ -77,46 +82,68 @@ def _square(column: str, level: int) -> Column:
 
 
 def _pyramid(places: DataFrame) -> list[DataFrame]:
-    """Per level, smallest squares first, the squares that hold a place of a category, with one such place."""
+    """Per level, smallest squares first, the squares that hold a place of a category, with the most central such place."""
     levels, finer = [], places.select("country", "category", "x", "y")
     for level in range(_LEVELS):
-        squares = finer.groupBy("country", "category", _square("x", level).alias("qx"), _square("y", level).alias("qy"))
-        finer = squares.agg(F.min(F.struct("x", "y")).alias("_p")).select("country", "category", "qx", "qy", "_p.x", "_p.y")
+        side = _SQUARE_M * _GROWTH**level
+        square = [_square("x", level).alias("qx"), _square("y", level).alias("qy")]
+        off = F.hypot(*(F.col(c) - (_square(c, level) + 0.5) * side for c in ("x", "y")))
+        finer = finer.groupBy("country", "category", *square).agg(F.min(F.struct(off.alias("off"), "x", "y")).alias("_p"))
+        finer = finer.select("country", "category", "qx", "qy", "_p.x", "_p.y")
         levels.append(finer)
     return levels
 
 
-def _closest_anywhere(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    """(country, segment_id, category, distance) for rows (country, segment_id, category, edges_xy), however far.
+def _discs(edges_xy: Column) -> Column:
+    """Circles (px, py, r) of at most _DISC_M that cover a line, their centres on it: one for most lines."""
+    first = F.get(edges_xy, 0)
+    reach = F.array_max(F.transform(edges_xy, lambda e: F.hypot(e["bx"] - first["ax"], e["by"] - first["ay"])))
+
+    def along(e: Column) -> Column:
+        length = F.hypot(e["bx"] - e["ax"], e["by"] - e["ay"])
+        count = F.greatest(F.ceil(length / (2 * _DISC_M)), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(
+            (e["ax"] + (e["bx"] - e["ax"]) * (i + 0.5) / count).alias("px"),
+            (e["ay"] + (e["by"] - e["ay"]) * (i + 0.5) / count).alias("py"),
+            (length / (2 * count)).alias("r"),
+        ))
+
+    whole = F.array(F.struct(first["ax"].alias("px"), first["ay"].alias("py"), reach.alias("r")))
+    return F.when(reach <= _DISC_M, whole).otherwise(F.flatten(F.transform(edges_xy, along)))
+
+
+def _closest_anywhere(wanted: DataFrame, lines: DataFrame, places: DataFrame) -> DataFrame:
+    """(country, segment_id, category, distance) for the rows (country, segment_id, category, discs), however far.
 
     From the largest squares down, the known place of each square bounds the
     distance from above and the square itself from below; squares beyond the
     best bound are left. What is followed does not depend on how many places
-    a square holds.
+    a square holds. Only the places of the last squares are measured exactly.
     """
     levels = _pyramid(places)
-    line = [*SEGMENT, "category"]
-    best = Window.partitionBy(*line)
-    squares = wanted.join(F.broadcast(levels[-1].drop("x", "y")), ["country", "category"])
+    best = Window.partitionBy(*SEGMENT, "category")
+
+    def promising(found: DataFrame, x: Column, y: Column, half_diagonal: float) -> DataFrame:
+        """The rows whose square around (x, y) may hold the closest place, given a place (x, y) in each."""
+        most = F.min(F.hypot(F.col("x") - F.col("px"), F.col("y") - F.col("py"))).over(best)
+        bounded = found.withColumns({"_most": most, "_least": F.hypot(x - F.col("px"), y - F.col("py")) - F.col("r") - half_diagonal})
+        return bounded.filter(F.col("_least") <= F.col("_most")).drop("_most", "_least", "x", "y")
+
+    parts = wanted.select(*SEGMENT, "category", F.inline("discs")).repartition(*SEGMENT)
+    squares = parts.join(F.broadcast(levels[-1].drop("x", "y")), ["country", "category"])
     for level in reversed(range(_LEVELS - 1)):
         side = _SQUARE_M * _GROWTH**level
-        parts = levels[level].withColumnsRenamed({"qx": "_qx", "qy": "_qy"}).withColumns(
+        inner = levels[level].withColumnsRenamed({"qx": "_qx", "qy": "_qy"}).withColumns(
             {"qx": F.floor(F.col("_qx") / _GROWTH), "qy": F.floor(F.col("_qy") / _GROWTH)}
         )
-        entered = squares.join(F.broadcast(parts) if level >= _FEW_FROM else parts, ["country", "category", "qx", "qy"])
-        middle = [(F.col(c) + 0.5) * side for c in ("_qx", "_qy")]
-        bounded = entered.select(
-            *line, "edges_xy", F.col("_qx").alias("qx"), F.col("_qy").alias("qy"),
-            geo.min_edge_distance(F.col("edges_xy"), F.col("x"), F.col("y")).alias("_most"),
-            # Half a diagonal, and a little for rounding.
-            (geo.min_edge_distance(F.col("edges_xy"), *middle) - side * 0.7072).alias("_least"),
-        )
-        bounded = bounded.withColumn("_most", F.min("_most").over(best))
-        squares = bounded.filter(F.col("_least") <= F.col("_most")).drop("_most", "_least")
-    held = places.select("country", "category", "x", "y", _square("x", 0).alias("qx"), _square("y", 0).alias("qy"))
-    measured = squares.join(held.distinct(), ["country", "category", "qx", "qy"])
-    distance = geo.min_edge_distance(F.col("edges_xy"), F.col("x"), F.col("y"))
-    return measured.groupBy(*line).agg(F.min(distance).alias("distance"))
+        entered = squares.join(F.broadcast(inner) if level >= _FEW_FROM else inner, ["country", "category", "qx", "qy"])
+        entered = entered.drop("qx", "qy").withColumnsRenamed({"_qx": "qx", "_qy": "qy"})
+        squares = promising(entered, *((F.col(c) + 0.5) * side for c in ("qx", "qy")), side * _HALF_DIAGONAL)
+    held = places.select("country", "category", "x", "y", _square("x", 0).alias("qx"), _square("y", 0).alias("qy")).distinct()
+    reached = squares.join(held, ["country", "category", "qx", "qy"]).withColumns({"_x": F.col("x"), "_y": F.col("y")})
+    last = promising(reached, F.col("x"), F.col("y"), _ROUNDING_M).select(*SEGMENT, "category", "_x", "_y").distinct()
+    distance = geo.min_edge_distance(F.col("edges_xy"), F.col("_x"), F.col("_y"))
+    return last.join(lines, SEGMENT).groupBy(*SEGMENT, "category").agg(F.min(distance).alias("distance"))
 
 
 def nearest_places(segments: DataFrame, places: DataFrame, categories: Sequence[str], near_m: float) -> DataFrame:
@@ -143,8 +170,9 @@ def nearest_places(segments: DataFrame, places: DataFrame, categories: Sequence[
     ).checkpoint()
     looked = lines.join(found, SEGMENT, "left")
     missing = F.filter(F.array(*(F.when(F.col(f"`{c}`").isNull(), F.lit(c)) for c in categories)), lambda c: c.isNotNull())
-    wanted = looked.select(*SEGMENT, "edges_xy", F.explode(missing).alias("category"))
-    far = _closest_anywhere(wanted, placed).groupBy(*SEGMENT).agg(
+    covered = looked.withColumn("discs", _discs(F.col("edges_xy")))
+    wanted = covered.select(*SEGMENT, "discs", F.explode(missing).alias("category"))
+    far = _closest_anywhere(wanted, lines, placed).groupBy(*SEGMENT).agg(
         *(F.min(F.when(F.col("category") == c, F.col("distance"))).alias(f"_{c}") for c in categories)
     )
     joined = reduce(lambda df, other: df.join(other, SEGMENT, "left"), [found, far], segments.select(*SEGMENT, "geometry"))
