@@ -149,6 +149,21 @@ def harmonise_thailand(raw: DataFrame, factor: DataFrame | None = None) -> DataF
     return out
 
 
+def _unfiltered(india_raw: DataFrame, thailand_raw: DataFrame) -> list[str]:
+    """Countries whose feed has no filter column."""
+    given = {feeds.INDIA_FEED: india_raw, feeds.THAILAND_FEED: thailand_raw}
+    return [feeds.FEED_COUNTRY[feed] for feed, raw in given.items() if feeds.FILTER_COLUMNS[feed] not in raw.columns]
+
+
+def unified_deliveries(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
+    """Every delivered row of both feeds in unified terms, without rank, and whether it is reliable (`ok`)."""
+    india = _with_filter_column(india_raw, feeds.INDIA_FEED).select(*[c.alias(n) for n, c in india_columns().items()], "delivered_at")
+    thailand = _with_filter_column(thailand_raw, feeds.THAILAND_FEED).select(
+        *[c.alias(n) for n, c in thailand_columns().items()], "delivered_at"
+    )
+    return india.unionByName(thailand).withColumn("ok", reliable_flag(F.col("country"), _unfiltered(india_raw, thailand_raw)))
+
+
 def land_feeds(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
     """Current segments of both feeds, harmonised, stacked and flagged.
 
@@ -164,9 +179,7 @@ def land_feeds(india_raw: DataFrame, thailand_raw: DataFrame) -> DataFrame:
         current_deliveries(thailand_raw, "OBJECTID"), current_rank_factor(thailand_raw, "OBJECTID")
     )
     stacked = india.unionByName(thailand)
-    given = {feeds.INDIA_FEED: india_raw, feeds.THAILAND_FEED: thailand_raw}
-    unfiltered = [feeds.FEED_COUNTRY[feed] for feed, raw in given.items() if feeds.FILTER_COLUMNS[feed] not in raw.columns]
-    return stacked.withColumn("ok", reliable_flag(F.col("country"), unfiltered)).select(*UNIFIED_COLUMNS, *PASS_THROUGH)
+    return stacked.withColumn("ok", reliable_flag(F.col("country"), _unfiltered(india_raw, thailand_raw))).select(*UNIFIED_COLUMNS, *PASS_THROUGH)
 
 
 def reliable(landed: DataFrame) -> DataFrame:

@@ -59,17 +59,6 @@ def province_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _deliveries(ws: Workspace) -> DataFrame:
-    """Every delivered row of both feeds in unified terms, with its reliability."""
-    india = ws.india_raw().select(*[c.alias(n) for n, c in landing.india_columns().items()], "delivered_at")
-    thailand = ws.thailand_raw().select(*[c.alias(n) for n, c in landing.thailand_columns().items()], "delivered_at")
-    rows = india.unionByName(thailand)
-    return rows.select(
-        "country", "segment_id", "delivered_at", "speed_limit", "f85",
-        landing.reliable_flag(F.col("country")).alias("ok"),
-    )
-
-
 def redelivery_changes(spark: SparkSession, data_dir: str, f85_change_kmh: float = F85_CHANGE_KMH) -> DataFrame:
     """Segments whose latest delivery changed reliability, posted limit or F85 against the one before.
 
@@ -80,7 +69,8 @@ def redelivery_changes(spark: SparkSession, data_dir: str, f85_change_kmh: float
     its time and values. A change is: ok differs, the limit differs (NULL
     against a value counts), or F85 moved by more than `f85_change_kmh`.
     """
-    rows = _deliveries(Workspace.of(spark, data_dir))
+    ws = Workspace.of(spark, data_dir)
+    rows = landing.unified_deliveries(ws.india_raw(), ws.thailand_raw())
     key = ["country", "segment_id"]
     values = F.struct("delivered_at", "ok", "speed_limit", "f85")
     latest = rows.groupBy(*key).agg(F.max_by(values, "delivered_at").alias("cur"))

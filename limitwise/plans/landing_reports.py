@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions import geometry as geo
-from limitwise.functions.numeric import nan_to_null, parse_decimal
+from limitwise.functions.numeric import parse_decimal
 from limitwise.operators import landing
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
+from limitwise.sources.segment_table import SegmentTable
 
 LANDED_COLUMNS = landing.UNIFIED_COLUMNS
 
@@ -54,24 +55,37 @@ def harmonise_thailand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries of both feeds as (country, segment_id, delivered_at, f85)."""
-    india = feeds.read_india(spark, data_dir).select(
-        F.lit("India").alias("country"), F.col("DISSOLVE_ID").alias("segment_id"), "delivered_at",
-        nan_to_null(F.col("F85thPercentileSpeed")).alias("f85"),
-    )
-    thailand = feeds.read_thailand(spark, data_dir).select(
-        F.lit("Thailand").alias("country"), F.col("OBJECTID").cast("string").alias("segment_id"), "delivered_at",
-        nan_to_null(F.col("F85thPercentileSpeed")).alias("f85"),
-    )
-    return india.unionByName(thailand)
+    """All delivered rows of both feeds as (country, segment_id, delivered_at, f85, ok)."""
+    ws = Workspace.of(spark, data_dir)
+    return landing.unified_deliveries(ws.india_raw(), ws.thailand_raw()).select("country", "segment_id", "delivered_at", "f85", "ok")
 
 
 def upsert_segment_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current segment table after applying every delivery of both feeds."""
-    from limitwise.operators.deliveries import current_table, merge_deliveries
+    """The stored segment table after merging every delivery of both feeds."""
+    table = SegmentTable(spark, f"{Workspace.of(spark, data_dir).store.root}/segment-table")
+    table.merge(deliveries(spark, data_dir), "all")
+    return table.read().select(
+        "country", "segment_id", "first_delivered_at", "current_delivered_at", "deliveries", "current_f85"
+    )
 
-    log = merge_deliveries(None, deliveries(spark, data_dir))
-    return current_table(log)
+
+def monthly_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries into the stored segment table month by month; what each month did per country.
+
+    Months are those of delivery in UTC. A stopped run goes on with the first
+    month that isn't in the table.
+    """
+    store = Workspace.of(spark, data_dir).store
+    if not store.is_complete("deliveries_by_month"):
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86_400).cast("int"))
+        rows = deliveries(spark, data_dir).withColumn("month", F.year(day) * 100 + F.month(day))
+        store.write_partitioned("deliveries_by_month", rows, ["month"])
+    delivered = store.read_partitioned("deliveries_by_month")
+    table = SegmentTable(spark, f"{store.root}/monthly-segment-table")
+    for row in delivered.select("month").distinct().orderBy("month").collect():
+        table.merge(delivered.filter(F.col("month") == row["month"]), str(row["month"]))
+    month = F.to_date(F.concat("batch", F.lit("01")), "yyyyMMdd")
+    return table.history().filter("touched").select("country", month.alias("month"), "inserted", "updated", "segments", "reliable")
 
 
 def detect_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ class HandoffStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Attempts that this object has written, by stage.
+        self._own: dict[str, str] = {}
 
     def _marker(self, name: str):
         return self._Path(f"{self.root}/{name}/{MARKER}")
@@ -45,6 +47,18 @@ class HandoffStore:
             stream.close()
         return line.strip() if line else None
 
+    def committed(self, prefix: str) -> list[str]:
+        """What follows `prefix` in the names of the committed stages that begin with it, sorted."""
+        root = self._Path(self.root)
+        found = [status.getPath().getName() for status in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        return sorted(name[len(prefix):] for name in found if name.startswith(prefix) and self.is_complete(name))
+
+    def remove_own(self, name: str) -> None:
+        """Drop a stage that this object has written: first the marker, then the rows."""
+        attempt = self._own.pop(name)
+        self._fs.delete(self._marker(name), False)
+        self._fs.delete(self._Path(attempt), True)
+
     def is_complete(self, name: str) -> bool:
         return self.committed_path(name) is not None
 
@@ -66,6 +80,7 @@ class HandoffStore:
             writer = writer.option(key, value)
         writer.save(attempt)
         self._commit(name, attempt)
+        self._own[name] = attempt
         return attempt
 
     def write_partitioned(self, name: str, df: DataFrame, columns: list[str], fmt: str = "parquet", **options) -> str:

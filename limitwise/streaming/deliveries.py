@@ -5,19 +5,16 @@ One restartable streaming query keeps the tables: a stateful
 de-duplication on (country, segment_id, delivery time), its state JVM-side in
 the state store (RocksDB as the session configures it), passes each distinct
 delivery exactly once, however often or late its copies arrive. Each
-micro-batch then writes, into folders owned by its batch id:
-
-* `deliveries/batch=N`: its new deliveries (the delivery log);
-* `segments/batch=N`: per segment it touches, the batch's partial state:
-  first and latest delivery time, number of new deliveries, and the F85 and
-  reliability of its latest delivery.
-
-Because every delivery reaches exactly one batch, the partial states merge
-exactly when read (min, max, sum, value at the latest time), so no second
-stateful operator is needed. A micro-batch costs in proportion to its own
-rows; a batch replayed after a restart overwrites its own folders, and the
-checkpoint makes the query resume where it stopped. The reliability counts
-and daily volumes are aggregates of those tables.
+micro-batch then
+
+* writes its new deliveries to `deliveries/batch=N` (the delivery log);
+* is merged into the stored segment table under `segments`, which also stores
+  the updated counts of reliable and other segments.
+
+A batch replayed after a restart overwrites its own part of the log and finds
+itself merged already; the checkpoint makes the query resume where it
+stopped. Each merge rewrites the (narrow) segment table, so micro-batches
+should be large: trigger by the hour rather than by the second.
 """
 
 from __future__ import annotations
@@ -28,16 +25,13 @@ from pyspark.sql import functions as F
 from limitwise import config
 from limitwise.functions.numeric import nan_to_null
 from limitwise.sources import feeds
+from limitwise.sources.segment_table import SegmentTable
 
 LATE_DAYS = 30
 DAY_US = 86_400_000_000
 DELIVERY_KEY = ["country", "segment_id", "delivered_us"]
 
 DELIVERY_SCHEMA = "country string, segment_id string, delivered_us long, measured_us long, batch long"
-SEGMENT_STATE_SCHEMA = (
-    "country string, segment_id string, first_us long, current_us long, deliveries long, "
-    "current_f85 double, ok boolean, batch long"
-)
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -79,27 +73,21 @@ def new_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(DELIVERY_KEY)
 
 
-def batch_segment_states(new: DataFrame) -> DataFrame:
-    """Per segment, the partial state of one batch of new deliveries (each delivery time once)."""
-    return new.groupBy("country", "segment_id").agg(
-        F.min("delivered_us").alias("first_us"),
-        F.max("delivered_us").alias("current_us"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max_by("f85", "delivered_us").alias("current_f85"),
-        F.max_by("ok", "delivered_us").alias("ok"),
-    )
-
-
-def write_batch(new: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's new deliveries and its partial segment states."""
+def write_batch(new: DataFrame, batch_id: int, root: str, table: SegmentTable) -> None:
+    """Log one micro-batch's new deliveries and merge them into the segment table."""
     new = new.persist()
     try:
         new.select(*DELIVERY_KEY, "measured_us").write.mode("overwrite").parquet(f"{root}/deliveries/batch={batch_id}")
-        batch_segment_states(new).write.mode("overwrite").parquet(f"{root}/segments/batch={batch_id}")
+        if not new.isEmpty():
+            table.merge(new.withColumn("delivered_at", F.timestamp_micros("delivered_us")), f"{batch_id:012d}")
     finally:
         new.unpersist()
 
 
+def segment_table(spark: SparkSession, root: str) -> SegmentTable:
+    return SegmentTable(spark, f"{root}/segments")
+
+
 def ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> str:
     """Run the intake query until all present input is processed; returns `root`.
 
@@ -109,8 +97,9 @@ def ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None
         feed_stream(spark, data_dir, feeds.INDIA_FEED, max_files),
         feed_stream(spark, data_dir, feeds.THAILAND_FEED, max_files),
     )
+    table = segment_table(spark, root)
     query = (
-        new_deliveries(source).writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, root))
+        new_deliveries(source).writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, root, table))
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
@@ -129,28 +118,18 @@ def _read(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
 
 
 def current_segments(spark: SparkSession, root: str) -> DataFrame:
-    """The current segment table: the batches' partial states merged per segment."""
-    states = _read(spark, root, "segments", SEGMENT_STATE_SCHEMA)
-    merged = states.groupBy("country", "segment_id").agg(
-        F.min("first_us").alias("first_us"),
-        F.max("current_us").alias("current_us"),
-        F.sum("deliveries").alias("deliveries"),
-        F.max_by("current_f85", "current_us").alias("current_f85"),
-        F.max_by("ok", "current_us").alias("ok"),
-    )
-    return merged.select(
-        "country", "segment_id",
-        F.timestamp_micros("first_us").alias("first_delivered_at"),
-        F.timestamp_micros("current_us").alias("current_delivered_at"),
-        F.col("deliveries").cast("long").alias("deliveries"),
-        "current_f85",
-        "ok",
-    )
+    """The current segment table."""
+    return segment_table(spark, root).read()
 
 
 def reliability_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current segments per (country, ok), each segment by its latest delivery."""
-    return current_segments(spark, root).groupBy("country", "ok").agg(F.count(F.lit(1)).alias("segments"))
+    """Current segments per (country, ok) after the latest micro-batch; `SegmentTable.history` has those of every one."""
+    table = segment_table(spark, root)
+    latest = table.history().filter(F.col("batch") == F.lit(table.last_batch()))
+    groups = F.array(*(F.struct(F.lit(ok).alias("ok"), count.alias("segments")) for ok, count in (
+        (True, F.col("reliable")), (False, F.col("segments") - F.col("reliable")),
+    )))
+    return latest.select("country", F.inline(groups)).filter("segments > 0")
 
 
 def daily_windows(spark: SparkSession, root: str) -> DataFrame:
