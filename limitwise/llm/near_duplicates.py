@@ -43,6 +43,8 @@ MAX_DIFFERENT = 30
 
 # Documents of a group on either side of a block; larger groups are compared in blocks.
 BLOCK = 256
+# Within a block, sketches of this many bins decide which pairs are compared in full.
+SKETCH_BINS = 512
 
 _SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2**63, _SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,6 +69,22 @@ def bit_planes(symbols: np.ndarray) -> np.ndarray:
     return (bits * _PLACES).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Shingles dealt into SKETCH_BINS bins: 16 bits of the smallest hash in each, 0 in empty ones."""
+    mixed = np.sort(shingles * _MULTIPLIERS[0])
+    filled, first = np.unique(mixed // np.uint64(2**64 // SKETCH_BINS), return_index=True)
+    bins = np.zeros(SKETCH_BINS, np.uint16)
+    bins[filled.astype(np.int64)] = mixed[first].astype(np.uint16) | np.uint16(1)
+    return bins
+
+
+def may_be_similar(sketches: np.ndarray, own: np.ndarray, percent: int) -> np.ndarray:
+    """Which sketches agree with `own` in as many bins as the similarity needs, less five deviations."""
+    used = np.maximum(((sketches > 0) | (own > 0)).sum(axis=1), 1)
+    share = percent / 100
+    return ((sketches == own) & (own > 0)).sum(axis=1) >= share * used - 5 * np.sqrt(share * (1 - share) * used)
+
+
 def _signer(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +177,8 @@ def _cross_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between the documents outside the largest component of a group and all of the group.
 
     members: (largest, id, component, text, n_apart, n_all). Both sides are
-    dealt into blocks, and every pair of blocks is one small task.
+    dealt into blocks, and every pair of blocks is one small task. Pages that
+    share a template but too little else are told apart by their sketches.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -167,17 +186,16 @@ def _cross_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         found: list[tuple[int, int]] = []
         if len(inner) and len(outer):
             sets = [shingle_set(text, width) for text in inner["text"]]
-            sizes = np.array([len(one) for one in sets])
-            joined, starts = np.concatenate(sets), np.append(0, np.cumsum(sizes)[:-1])
-            ids, components = inner["id"].to_numpy(), inner["component"].to_numpy()
+            sketches = np.stack([sketch(one) for one in sets])
+            ids, components = inner["id"].tolist(), inner["component"].to_numpy()
             for a, component, text in zip(outer["id"], outer["component"], outer["text"], strict=True):
                 own = shingle_set(text, width)
-                places = np.minimum(np.searchsorted(own, joined), len(own) - 1)
-                both = np.add.reduceat((own[places] == joined).astype(np.int64), starts)
-                links = (100 * both >= percent * (sizes + len(own) - both)) & (components != component)
                 # One link to each component is enough to join it.
-                _, first = np.unique(components[links], return_index=True)
-                found += [(a, b) for b in ids[links][first]]
+                joined = {component}
+                for i in np.flatnonzero(may_be_similar(sketches, sketch(own), percent) & (components != component)):
+                    if components[i] not in joined and similar(own, sets[i], percent):
+                        joined.add(components[i])
+                        found.append((a, ids[i]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     blocks_outside = F.greatest(F.ceil(F.col("n_apart") / BLOCK), F.lit(1)).cast("int")

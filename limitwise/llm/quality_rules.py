@@ -3,9 +3,9 @@
 Every text is counted once: words, symbols, repeated lines and repeated word
 windows, and two histograms, of character classes and of the common words of
 the known languages. The mean histograms of each language's texts are its
-references. A text is dropped when its own are too far from those of every
-language by the Jensen-Shannon distance; short texts are spared, as their
-histograms say little. All of it runs as built-in Spark expressions.
+references. A text is dropped when its own are too far from those of its
+language by the Jensen-Shannon distance. Short texts are spared, as their
+histograms say little, and so are texts of other languages. All of it runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -134,9 +134,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, class_distance, word_distance). base_failed: fewer than
     20 words, or over 30 % of them in repeated windows. The distances are to
-    the nearest language and null for short texts. Only texts of the known
-    languages that pass the base rules shape the references; without any,
-    nothing is dropped for its distance. A null text has no words. Repeated
+    the text's own language, and null for short texts and for languages
+    without a reference, which only the base rules judge. Only texts that pass
+    those shape the references. A null text has no words. Repeated
     rows come back as often as they occur; other columns are ignored.
     """
     measured = stored(measure(docs, id_col, text_col, lang_col), "text-counts")
@@ -157,11 +157,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row for each known language.
     references = shares.filter(F.col("lang").isin(*COMMON_WORDS) & compared).groupBy("lang").agg(*means).orderBy("lang").collect()
 
-    def nearest(name: str) -> Column:
-        distances = [js_distance(F.col(name), F.array(*map(F.lit, row[name]))) for row in references]
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    def distance(name: str) -> Column:
+        """To the reference of the text's language."""
+        found = F.lit(None).cast("double")
+        for row in references:
+            found = F.when(F.col("lang") == row["lang"], js_distance(F.col(name), F.array(*map(F.lit, row[name])))).otherwise(found)
+        return found
 
-    judged = shares.select("*", nearest("class_shares").alias("class_distance"), nearest("word_shares").alias("word_distance"))
+    judged = shares.select("*", distance("class_shares").alias("class_distance"), distance("word_shares").alias("word_distance"))
     far = F.col("class_distance") + F.col("word_distance") > MAX_DISTANCE
     return judged.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -26,14 +26,15 @@ from limitwise.llm.tables import stored
 QUERY_BLOCK = 4096
 CANDIDATES_AT_ONCE = 512
 BINS = 1024
-# Up to here sums of products are exact in double precision.
+# Sums of products are exact in double precision up to the first bound, in 64-bit integers up to the second.
 _EXACT = 2**53
+_LARGEST = 2**62
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int, kind: type) -> np.ndarray:
     """Vectors as rows; missing trailing components count as 0."""
     lengths = np.diff(vectors.offsets.to_numpy())
-    table = np.zeros((len(vectors), width))
+    table = np.zeros((len(vectors), width), kind)
     table[np.arange(width)[None, :] < lengths[:, None]] = vectors.flatten().to_numpy()
     return table
 
@@ -47,6 +48,8 @@ def top_k(
     rank, id, score), rank from 1, ties to the smaller id; fewer rows if there
     are fewer candidates. A row is no candidate for queries with its own id.
     Vectors that are null or hold null or non-finite components take no part.
+    Raises ValueError if scores may exceed 2**62 (with 64 components, from
+    about a million on).
     Repeated rows are candidates once each; other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -63,13 +66,14 @@ def top_k(
     largest = F.array_max(F.transform("vector", F.abs))
     row = usable.agg(F.max(largest).alias("component"), F.max(F.size("vector")).alias("width")).first()
     width, bound = row["width"] or 0, (row["width"] or 0) * (row["component"] or 0) ** 2
-    if bound >= _EXACT:
-        raise ValueError("scores of these vectors are too large to be exact")
+    if bound >= _LARGEST:
+        raise ValueError("scores of these vectors exceed a long")
+    kind = np.float64 if bound < _EXACT else np.int64
     asked = usable.filter("asked").dropDuplicates(["id"]).select("id", "vector").toLocalIterator(prefetchPartitions=True)
     found = None
     while block := list(islice(asked, QUERY_BLOCK)):
         ids = np.array([row["id"] for row in block], np.int64)
-        queries = _matrix(pa.array([row["vector"] for row in block], pa.list_(pa.int64())), width)
+        queries = _matrix(pa.array([row["vector"] for row in block], pa.list_(pa.int64())), width, kind)
         best = _search_block(usable.select("id", "vector"), spark.sparkContext.broadcast((ids, queries)), len(ids), k, bound)
         found = best if found is None else found.unionByName(best)
     if found is None:
@@ -84,7 +88,7 @@ def _scores(batches: Iterator[pa.RecordBatch], block) -> Iterator[tuple[np.ndarr
         for start in range(0, len(batch), CANDIDATES_AT_ONCE):
             part = batch.slice(start, CANDIDATES_AT_ONCE)
             ids = part.column("id").to_numpy()
-            scores = (queries @ _matrix(part.column("vector"), queries.shape[1]).T).astype(np.int64)
+            scores = (queries @ _matrix(part.column("vector"), queries.shape[1], queries.dtype).T).astype(np.int64)
             yield ids, ids[None, :] != query_ids[:, None], scores
 
 
