@@ -118,6 +118,8 @@ SPLIT_SEED = 42
 HELD_OUT_SHARE = 0.2
 MIN_LEAF_ROWS = 20
 FOREST_TREES = 100
+# Spark's trees need a limit; at 12 levels leaves reach their least size first on most paths.
+FOREST_MAX_DEPTH = 12
 DISTILL_FEATURES = [
     "speed_gap_norm",
     "road_mismatch",

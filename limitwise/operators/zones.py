@@ -118,6 +118,11 @@ def projected_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+def _to_millimetres(distance: F.Column) -> F.Column:
+    """A distance in metres without the float noise that would decide between zones sharing a border."""
+    return F.round(distance, 3)
+
+
 def _edge_cells(zones: DataFrame, cell_m: float, levels: int) -> DataFrame:
     """Every zone edge (UTM metres) registered in the grid cells it passes through, at every level.
 
@@ -175,7 +180,7 @@ def nearest_by_grid(
         cand = block.join(edge_cells.filter(F.col("level") == level).drop("level"), ["country", "cx", "cy"])
         by_edge = cand.select(
             "country", "segment_id", "zone_id", "helmet_rate",
-            geo.segment_distance(F.col("e"), F.col("_px"), F.col("_py")).alias("d"),
+            _to_millimetres(geo.segment_distance(F.col("e"), F.col("_px"), F.col("_py"))).alias("d"),
         )
         own = open_rows.filter(F.col("own_zone").isNotNull()).select(
             "country", "segment_id", F.col("own_zone").alias("zone_id"),
@@ -218,34 +223,25 @@ def zone_nearest(points: DataFrame, zones: DataFrame, broadcast_zones: bool | No
     if not broadcast_zones:
         return _zone_nearest_by_grid(points, zones)
     keyed = zone_join(points, zones, broadcast_zones=True)
-    per_country = projected_zones(zones).groupBy("country").agg(
-        F.array_sort(F.collect_list(F.struct("zone_id", "helmet_rate", "edges_xy"))).alias("_zone_list")
-    )
-    meridian = utm.country_meridian(F.col("country"))
+    # Only points without a rate meet their country's zones; the others are settled.
     need = F.col("helmet_rate").isNull() & F.col("lon").isNotNull()
-    projected = utm.project_columns(keyed, "lon", "lat", meridian, "_px", "_py")
-    with_zones = projected.join(F.broadcast(per_country), ["country"], "left")
-    px, py = F.col("_px"), F.col("_py")
-    in_zone_id = F.col("zone_id")
-    scored = F.transform(
-        F.col("_zone_list"),
-        lambda z: F.struct(
-            F.when(z["zone_id"] == in_zone_id, F.lit(0.0))
-            .otherwise(geo.min_edge_distance(z["edges_xy"], px, py))
-            .alias("d"),
-            z["zone_id"].alias("zone_id"),
-            z["helmet_rate"].alias("helmet_rate"),
-        ),
-    )
-    best = with_zones.withColumn("_best", F.when(need, F.array_min(scored)))
-    return best.select(
-        *points.columns,
-        F.when(need, F.col("_best.zone_id")).otherwise(F.col("zone_id")).alias("zone_id"),
-        F.when(need, F.col("_best.helmet_rate")).otherwise(F.col("helmet_rate")).alias("helmet_rate"),
-        F.when(F.col("zone_id").isNotNull(), F.lit("within"))
-        .when(need & F.col("_best.zone_id").isNotNull(), F.lit("nearest"))
-        .alias("matched"),
+    settled = keyed.filter(~need).withColumn("matched", F.when(F.col("zone_id").isNotNull(), F.lit("within")))
+    per_country = projected_zones(zones).groupBy("country").agg(
+        F.collect_list(F.struct("zone_id", "helmet_rate", "edges_xy")).alias("_zones")
     )
+    searching = utm.project_columns(keyed.filter(need), "lon", "lat", utm.country_meridian(F.col("country")), "_px", "_py")
+    own = F.col("zone_id")
+    measured = F.transform("_zones", lambda z: F.struct(
+        F.when(z["zone_id"] == own, F.lit(0.0)).otherwise(
+            _to_millimetres(geo.min_edge_distance(z["edges_xy"], F.col("_px"), F.col("_py")))
+        ).alias("d"),
+        z["zone_id"].alias("zone_id"), z["helmet_rate"].alias("helmet_rate"),
+    ))
+    found = searching.join(F.broadcast(per_country), "country", "left").withColumn("_best", F.array_min(measured))
+    matched = F.when(own.isNotNull(), F.lit("within")).when(F.col("_best").isNotNull(), F.lit("nearest"))
+    return settled.unionByName(found.select(
+        *points.columns, F.col("_best.zone_id").alias("zone_id"), F.col("_best.helmet_rate").alias("helmet_rate"), matched.alias("matched")
+    ))
 
 
 def _zone_nearest_by_grid(points: DataFrame, zones: DataFrame) -> DataFrame:

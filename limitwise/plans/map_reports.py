@@ -70,8 +70,7 @@ def export_scored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         ws.store.write_partitioned("map_features", features, ["country", "layer"], fmt="text")
     if not ws.store.is_complete("scored_with_geometry"):
         ws.store.write("scored_with_geometry", ws.scored())
-    if not ws.store.is_complete("summary_csv"):
-        ws.store.write("summary_csv", score_reports.summary_metrics(spark, data_dir).coalesce(1), fmt="csv", header="true")
+    score_reports.summary_metrics(spark, data_dir)
 
     dropped = degenerate_counts(spark, data_dir)
     written = ws.store.read_partitioned("map_features", fmt="text").groupBy("country", "layer").agg(

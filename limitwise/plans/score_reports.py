@@ -174,7 +174,14 @@ def tier_style(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long-form summary table (metric, value)."""
+    """The published summary table (metric, value), written as a CSV file with a header."""
+    store = Workspace.of(spark, data_dir).store
+    if not store.is_complete("summary_csv"):
+        store.write("summary_csv", _summary(spark, data_dir).coalesce(1), fmt="csv", header="true")
+    return store.read("summary_csv", fmt="csv", schema="metric string, value double", header="true")
+
+
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     scored = ws.scored()
     landed = ws.landed()
