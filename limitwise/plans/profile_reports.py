@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions import geometry as geo
-from limitwise.functions.numeric import parse_decimal
-from limitwise.operators import profiling
+from limitwise.functions.numeric import nan_to_null, parse_decimal
+from limitwise.operators import profiling, summaries
 from limitwise.operators.ranking import exact_percentiles
 from limitwise.plans.landing_reports import CURRENT_SEGMENTS_CTE
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
 
+# Stored month summaries are named for the last month they hold.
+SUMMARY_STAGE = "field-summary-"
 FEEDS = (feeds.INDIA_FEED, feeds.THAILAND_FEED)
 
 # Key numeric fields summarised per feed, in report order.
@@ -80,6 +85,39 @@ def approx_describe_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe(spark, data_dir, approximate=True)
 
 
+def monthly_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description of the key fields of each feed after every month of delivery (UTC).
+
+    Each month's own summary is stored. Only months after the last stored one
+    are read from the feeds, so a month must be complete when it is added;
+    adding it again changes nothing.
+    """
+    store = Workspace.of(spark, data_dir).store
+    last = max(store.committed(SUMMARY_STAGE), default=None)
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86_400).cast("int")), "month")
+    values = None
+    for name in FEEDS:
+        raw = feeds.read_table(spark, data_dir, name)
+        if last:
+            after = datetime(int(last[:4]) + int(last[4:]) // 12, int(last[4:]) % 12 + 1, 1, tzinfo=UTC)
+            raw = raw.filter(F.col("delivered_at") >= F.timestamp_seconds(F.lit(int(after.timestamp()))))
+        pairs = F.array(*(F.struct(F.lit(field).alias("field"), nan_to_null(value.cast("double")).alias("value"))
+                          for field, value in _fields_of(raw).items()))
+        rows = raw.select(F.lit(name).alias("table_name"), month.alias("month"), F.inline(pairs))
+        values = rows if values is None else values.unionByName(rows)
+    new = summaries.summarise(values, ["table_name", "month", "field"]).persist()
+    try:
+        newest = new.agg(F.date_format(F.max("month"), "yyyyMM")).first()[0]
+        if newest:
+            store.write(f"{SUMMARY_STAGE}{newest}", new)
+    finally:
+        new.unpersist()
+    stored = [store.read(f"{SUMMARY_STAGE}{stage}") for stage in store.committed(SUMMARY_STAGE)] or [new]
+    return summaries.running_description(reduce(DataFrame.unionByName, stored), ["table_name", "field"], "month").select(
+        "table_name", "month", "field", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
+
+
 def _raw_gap(landed: DataFrame) -> F.Column:
     return F.col("f85") - F.col("speed_limit")
 
