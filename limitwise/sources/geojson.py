@@ -9,6 +9,10 @@ Two layouts are read:
   whole by one task, so deliveries in this layout should come as many
   moderate files rather than one huge one.
 
+A single large collection is read by `read_collections` instead: many tasks
+read it in byte ranges cut between features, and damaged features are kept
+apart with the reason.
+
 Feature ``properties`` are parsed with the feed's declared schema (a field of
 the wrong type becomes NULL instead of changing the table's schema), and the
 LineString ``coordinates`` become the library's line type,
@@ -142,3 +146,51 @@ def read_feature_files(
     )
     out = rows.select(*[F.col(f"feature.properties.{f.name}").alias(f.name) for f in props.fields], line.alias("geometry"))
     return out.select(*[f.name for f in feeds.SCHEMAS[feed].fields])
+
+
+# Every feature follows this member value, whatever line breaks and blanks a file has.
+_FEATURE_MARK = '"Feature"'
+_CRS_NAME = r'"crs"\s*:\s*\{.*?"name"\s*:\s*"([^"]+)"'
+
+
+def read_collections(spark: SparkSession, paths: str | list[str], feed: str, crs: str | None = None) -> DataFrame:
+    """Features of FeatureCollection files of any size: (file, refused, text, row).
+
+    `row` is a struct of `feed`'s raw schema. `refused` is NULL for good
+    features, else the reason: the text is no JSON object, or the geometry is
+    neither null nor a line of number pairs. Each feature must name its type
+    first, as map exports do. Coordinates are in `crs`, else in the system
+    that the file names, else in WGS84 degrees.
+    """
+    files = spark.read.option("lineSep", _FEATURE_MARK).text(paths).select(F.col("_metadata.file_path").alias("file"), "value")
+    properties = properties_schema(feed)
+    geometry = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())])
+    schema = T.StructType([
+        T.StructField("properties", properties), T.StructField("geometry", geometry), T.StructField("_damaged", T.StringType()),
+    ])
+    # What precedes the first feature of a file is the head of its collection.
+    texts = files.filter(~F.col("value").rlike(r'^\s*\{')).withColumn("text", F.concat(F.lit('{"type":"Feature"'), "value"))
+    parsed = texts.withColumn("_f", F.from_json("text", schema, {"columnNameOfCorruptRecord": "_damaged"}))
+    points = F.from_json("_f.geometry.coordinates", T.ArrayType(T.ArrayType(T.DoubleType())))
+    parsed = parsed.withColumn("_points", F.when(F.col("_f.geometry.type") == "LineString", points))
+    is_line = (F.size("_points") > 0) & F.forall("_points", lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
+    refused = F.when(F.col("_f").isNull() | F.col("_f._damaged").isNotNull(), F.lit("no JSON object")).when(
+        F.col("_f.geometry").isNotNull() & ~F.coalesce(is_line, F.lit(False)), F.lit("geometry is no line of number pairs")
+    )
+    if crs is None:
+        named = files.filter(F.col("value").contains('"crs"')).select("file", F.regexp_extract("value", _CRS_NAME, 1).alias("_crs"))
+        named = named.filter("_crs != ''").groupBy("file").agg(F.first("_crs").alias("_crs"))
+        parsed = parsed.join(named, "file", "left")
+    else:
+        parsed = parsed.withColumn("_crs", F.lit(crs))
+    judged = parsed.withColumn("refused", refused)
+    line = F.when(F.col("refused").isNull(), to_wgs84(F.col("_points"), F.coalesce("_crs", F.lit(WGS84))))
+    values = [line.alias(f.name) if f.name == "geometry" else F.col(f"_f.properties.{f.name}").alias(f.name) for f in feeds.SCHEMAS[feed]]
+    return judged.select("file", "refused", "text", F.struct(*values).alias("row"))
+
+
+def features_by_file(features: DataFrame) -> DataFrame:
+    """(file, kept, refused): how many features of each file `read_collections` kept and refused."""
+    return features.groupBy("file").agg(
+        F.count_if(F.col("refused").isNull()).alias("kept"), F.count_if(F.col("refused").isNotNull()).alias("refused")
+    )
