@@ -88,6 +88,14 @@ def exposure_features(df: DataFrame, has_zones: bool, has_density: bool) -> Data
     })
 
 
+def surrounded_features(df: DataFrame, has_zones: bool, has_density: bool) -> DataFrame:
+    """All risk features of reliable rows that carry what is known of their surroundings: helmet_rate, pop_density_raw."""
+    df = row_features(df)
+    if has_zones:
+        df = df.withColumn("helmet_risk", F.lit(1.0) - F.col("helmet_rate"))
+    return exposure_features(scale_globally(df, has_zones, has_density), has_zones, has_density)
+
+
 def segment_features(
     reliable_rows: DataFrame,
     placements: DataFrame | None = None,
@@ -101,13 +109,11 @@ def segment_features(
     when no raster is available. Either missing component drops out of the
     exposure blend.
     """
-    df = row_features(reliable_rows)
-    if placements is not None:
-        df = df.join(placements, ["country", "segment_id"], "left").withColumn("helmet_risk", F.lit(1.0) - F.col("helmet_rate"))
-    if densities is not None:
-        df = df.join(densities, ["country", "segment_id"], "left")
-    df = scale_globally(df, placements is not None, densities is not None)
-    return exposure_features(df, placements is not None, densities is not None)
+    df = reliable_rows
+    for surroundings in (placements, densities):
+        if surroundings is not None:
+            df = df.join(surroundings, ["country", "segment_id"], "left")
+    return surrounded_features(df, placements is not None, densities is not None)
 
 
 FEATURE_COLUMNS = [

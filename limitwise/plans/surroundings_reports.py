@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwise import config
 from limitwise.functions import risk
 from limitwise.operators import density as density_ops
+from limitwise.operators import scoring
 from limitwise.operators import zones as zone_ops
 from limitwise.operators.nearby import line_edges, near_pairs, nearest_places
+from limitwise.operators.settlements import settlements
+from limitwise.operators.zone_lengths import lengths_by_zone
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
 
 BOTH_RASTERS = (feeds.DENSITY_CELLS, feeds.THAILAND_DENSITY_CELLS)
 WALKED_TO = ("school", "market", "bus_stop")
 PLACE_DISTANCE_M = 100.0
+# People per km² from which a raster cell counts as settled.
+SETTLED_DENSITY = 300.0
 log = logging.getLogger(__name__)
 
 
@@ -31,6 +36,17 @@ def place_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _residents() -> Column:
+    """People in a raster cell, from its density and latitude."""
+    return F.col("density") * F.lit(config.DENSITY_CELL_KM2) * F.cos(F.radians("lat"))
+
+
+def _judged_roads(roads: DataFrame) -> DataFrame:
+    """(country, segment_id, mismatched): whether each road is posted above the Safe System maximum of its class."""
+    mismatch = F.coalesce(risk.road_mismatch(F.col("speed_limit"), F.col("road_class")) > 0, F.lit(False))
+    return roads.select("country", "segment_id", mismatch.alias("mismatched"))
+
+
 def residents_near_mismatched_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents per survey zone beside any road, and beside roads posted above the Safe System maximum of their class.
 
@@ -40,13 +56,10 @@ def residents_near_mismatched_roads(spark: SparkSession, data_dir: str) -> DataF
     """
     ws = Workspace.of(spark, data_dir)
     roads = ws.reliable()
-    mismatch = F.coalesce(risk.road_mismatch(F.col("speed_limit"), F.col("road_class")) > 0, F.lit(False))
-    judged = roads.select("country", "segment_id", mismatch.alias("mismatched"))
-    edges = line_edges(roads).join(judged, ["country", "segment_id"]).drop("segment_id")
+    edges = line_edges(roads).join(_judged_roads(roads), ["country", "segment_id"]).drop("segment_id")
     near = near_pairs(edges, density_ops.usable_cells(ws.cells(BOTH_RASTERS), roads), config.DENSITY_BUFFER_M)
     beside = near.groupBy("country", "cell_id", "lon", "lat", "density").agg(F.max("mismatched").alias("mismatched"))
-    square_km = F.lit(config.DENSITY_CELL_KM2) * F.cos(F.radians("lat"))
-    placed = zone_ops.zone_join(beside.withColumn("residents", F.col("density") * square_km), ws.all_zones())
+    placed = zone_ops.zone_join(beside.withColumn("residents", _residents()), ws.all_zones())
     sums = placed.groupBy("country", "zone_id").agg(
         F.sum("residents").alias("residents"),
         F.sum(F.when(F.col("mismatched"), F.col("residents")).otherwise(0.0)).alias("residents_mismatched"),
@@ -73,3 +86,30 @@ def rescore_with_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
         before.select("country", "segment_id", F.col("score").alias("score_before"), F.col("risk_tier").alias("tier_before")),
         ["country", "segment_id"],
     ).select("country", "segment_id", "pop_density_raw", "score_before", "tier_before", "score_after", "tier_after")
+
+
+def settlement_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each settlement of the population rasters: its size, the roads through it, and those posted too high for their class."""
+    ws = Workspace.of(spark, data_dir)
+    roads = ws.reliable()
+    settled = ws.store.get_or_build("settlement_cells", lambda: settlements(ws.cells(BOTH_RASTERS), SETTLED_DENSITY))
+    sizes = settled.withColumn("density", F.col("density").cast("double")).groupBy("country", "settlement_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum(_residents()).alias("residents")
+    )
+    beside = density_ops.usable_cells(settled, roads).select("cell_id", "country", "x", "y")
+    near = near_pairs(line_edges(roads), beside.join(settled.select("cell_id", "settlement_id"), "cell_id"), config.DENSITY_BUFFER_M)
+    passing = near.select("country", "settlement_id", "segment_id").distinct().join(_judged_roads(roads), ["country", "segment_id"])
+    counts = passing.groupBy("country", "settlement_id").agg(
+        F.count(F.lit(1)).alias("segments"), F.count_if("mismatched").alias("mismatched")
+    )
+    return sizes.join(counts, ["country", "settlement_id"], "left").fillna(0, ["segments", "mismatched"])
+
+
+def road_km_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres of road per survey zone and risk tier, lines being split at zone borders."""
+    ws = Workspace.of(spark, data_dir)
+    tiers = scoring.classify_all(ws.scored(), ws.low_confidence()).select("country", "segment_id", "risk_tier")
+    lengths = lengths_by_zone(ws.landed().select("country", "segment_id", "geometry"), ws.all_zones())
+    return lengths.join(tiers, ["country", "segment_id"]).groupBy("country", "zone_id", "risk_tier").agg(
+        (F.sum("metres") / 1000).alias("km"), F.count(F.lit(1)).alias("segments")
+    )
