@@ -1,15 +1,17 @@
 """Settlements: groups of touching, densely populated raster cells.
 
 A settlement may be as large as a country, so it is never gathered in one
-place. Cells are linked with their neighbours by an equi-join, and the links
-are contracted pass by pass until each settlement is a single cell.
+place: cells are linked with their neighbours by an equi-join, and the links
+contracted until each settlement is a single cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limitwise.operators.components import connected_components
+
 # Cells lie on a grid of this many to the degree.
 CELLS_PER_DEGREE = 1000
 # Half of the eight neighbours: each touching pair is found from one of its cells only.
@@ -25,39 +27,6 @@ def touching_cells(cells: DataFrame) -> DataFrame:
     return asking.join(placed, ["country", "cx", "cy"]).select("a", "b")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of `links` (a, b); nodes have the same root if a path of links joins them.
-
-    In each pass a node merges into the one of its neighbours, or itself, that
-    comes first in an order drawn anew by hashing. A drawn order leaves a
-    fraction of the nodes however the links run; an order by id would move
-    along a chain one node at a time.
-    """
-    merged: list[DataFrame] = []
-    links = links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    while not links.isEmpty():
-
-        def drawn(node: Column, turn: int = len(merged)) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(turn)).alias("place"), node.alias("id"))
-
-        both_ways = links.union(links.select("b", "a"))
-        first = both_ways.groupBy("a").agg(F.min(drawn(F.col("b"))).alias("first"))
-        into = first.select(F.col("a").alias("node"), F.least("first", drawn(F.col("a")))["id"].alias("root")).checkpoint()
-        merged.append(into)
-        for end in ("a", "b"):
-            links = links.join(into.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end)
-        links = links.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-        links = links.filter("a != b").distinct().checkpoint()
-    if not merged:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    # Later passes know fewer nodes; each earlier one follows them to the end.
-    roots = merged.pop()
-    while merged:
-        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
-        roots = merged.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")).checkpoint()
-    return roots
-
-
 def settlements(cells: DataFrame, min_density: float) -> DataFrame:
     """The cells with at least `min_density` people per km² and the settlement of each, named after its lowest cell id.
 
@@ -66,9 +35,7 @@ def settlements(cells: DataFrame, min_density: float) -> DataFrame:
     settlement of its own.
     """
     dense = cells.filter((F.col("density") >= min_density) & ~F.isnan("density"))
-    roots = connected(touching_cells(dense))
-    names = roots.groupBy("root").agg(F.min("node").alias("settlement_id"))
-    named = roots.join(names, "root").select(F.col("node").alias("cell_id"), "settlement_id")
+    named = connected_components(touching_cells(dense)).select(F.col("node").alias("cell_id"), F.col("component").alias("settlement_id"))
     return dense.join(named, "cell_id", "left").select(
         "country", "cell_id", "lon", "lat", "density", F.coalesce("settlement_id", "cell_id").alias("settlement_id")
     )

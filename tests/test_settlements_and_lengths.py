@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from limitwise.functions import utm
-from limitwise.operators.settlements import connected, settlements
+from limitwise.operators import components
+from limitwise.operators.settlements import settlements
 from limitwise.operators.zone_lengths import lengths_by_zone
 from limitwise.plans import score_reports
 from limitwise.plans import surroundings_reports as reports
 from limitwise.plans.tables import Workspace
+from limitwise.session import stored
 
 CELL = "country string, cell_id long, lon double, lat double, density float"
 LINE = "array<struct<lon:double,lat:double>>"
@@ -62,10 +64,14 @@ def test_winding_settlement_and_odd_cells(spark):
     assert settlements(spark.createDataFrame([], CELL), 300).collect() == []
 
 
-def test_connected_chain(spark):
-    links = spark.range(400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901), (901, 901)], "a long, b long"))
-    roots = {r.node: r.root for r in connected(links).collect()}
-    assert len(roots) == 403 and len({roots[i] for i in range(401)}) == 1 and roots[900] == roots[901] != roots[0]
+def test_chains_take_few_passes(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(components, "stored", lambda df, label: kept.append(label) or stored(df, label))
+    chain = spark.range(400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    links = chain.union(spark.createDataFrame([(901, 900), (901, 901), (950, 950), (900, 901)], "a long, b long"))
+    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert got == dict.fromkeys(range(401), 0) | {900: 900, 901: 900}
+    assert len(kept) < 20
 
 
 def distance(ax, ay, bx, by, x, y):
