@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limitwise.llm.tables import stored
+from limitwise.session import stored
+
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Suffixes of two labels under which names are registered.
@@ -121,13 +122,15 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[Rule] = DEFAULT_RULES, min_share: float = MIN_SHARE
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[Rule] = DEFAULT_RULES, min_share: float = MIN_SHARE,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """(id, host, path, rule, verdict, share) per page; verdict is allow or block.
 
     The longest fitting rule decides. Without one, the page is blocked if the
-    upper bound of its host's share of allowed pages is below `min_share`. A
-    null url, or one without ://, has an empty host, which is a host like any
+    upper bound of its host's share of allowed pages is below `min_share`.
+    `labels` (url, allowed), for one from reviewers, count as outcomes beside
+    the pages that the rules settle; NULL in `allowed` counts as no label. A null url, or one without ://, has an empty host, which is a host like any
     other. Repeated rows come back as often as they occur; other columns are
     ignored.
     """
@@ -135,6 +138,10 @@ def judge_urls(
     judged = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     outcomes = judged.groupBy("host").agg(F.count_if(F.col("fit.verdict") == "allow").alias("allowed"), F.count("fit.verdict").alias("pages"))
+    if labels is not None:
+        allowed = F.count_if("allowed").alias("allowed"), F.count("allowed").alias("pages")
+        labelled = labels.select(host_of(F.col("url")).alias("host"), "allowed").groupBy("host").agg(*allowed)
+        outcomes = outcomes.unionByName(labelled).groupBy("host").agg(F.sum("allowed").alias("allowed"), F.sum("pages").alias("pages"))
     known = host_reputations(outcomes)
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("backing") + 1))
     bound = F.col("share") + DEVIATIONS * deviation

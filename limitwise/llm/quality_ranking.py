@@ -9,8 +9,10 @@ labelled ones then sets the score below which documents are dropped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +33,19 @@ _BYTE_CLASSES = (
     b"0123456789",
     b".,;:!?'\"()-",
     b"#*$%&|<>{}[]\\/_=+~^@`",
-    b"!|",
 )
 _CLASS_OF = np.zeros((256, len(_BYTE_CLASSES)))
 for _at, _members in enumerate(_BYTE_CLASSES):
     _CLASS_OF[list(_members), _at] = 1
-N_FEATURES = len(_BYTE_CLASSES) + 8
+# Words are counted in this many groups, chosen by a hash.
+WORD_GROUPS = 64
+N_FEATURES = len(_BYTE_CLASSES) + 8 + WORD_GROUPS
+# Pairs whose feature differences are in memory at once.
+_PAIRS_AT_ONCE = 20_000
 
 
 def features(text: str | None) -> np.ndarray:
-    """Shares and averages over the whole text; all zero without words."""
+    """Shares of characters and words, and averages, over the whole text; all zero without words."""
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
@@ -48,7 +53,9 @@ def features(text: str | None) -> np.ndarray:
     characters = len(data)
     classes = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _CLASS_OF / characters
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
-    distinct = len(set(words))
+    counts = Counter(words)
+    distinct = len(counts)
+    groups = np.bincount([crc32(word) % WORD_GROUPS for word in counts], np.fromiter(counts.values(), float, distinct), WORD_GROUPS)
     again = sum(map(bytes.__eq__, words, words[1:]))
     return np.array([
         *np.sqrt(classes),
@@ -61,6 +68,7 @@ def features(text: str | None) -> np.ndarray:
         np.sqrt(again / len(words)),
         len(set(lines)) / len(lines),
         np.log(len(words) / len(lines)),
+        *np.sqrt(groups / len(words)),
     ])
 
 
@@ -84,15 +92,18 @@ def fit_ranking(table: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
         return Ranking(np.zeros(table.shape[1]), -1.0)
     draw = np.random.default_rng(seed)
     n = PAIRS_PER_DOCUMENT * len(table)
-    differences = better[draw.integers(0, len(better), n)] - worse[draw.integers(0, len(worse), n)]
+    winners, losers = draw.integers(0, len(better), n), draw.integers(0, len(worse), n)
     scale = table.std(axis=0) + 1e-6
-    differences /= scale
     weights = np.zeros(table.shape[1])
     for _ in range(30):
-        wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        gradient = RIDGE * weights - differences.T @ wrong / n
-        curvature = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / n
-        step = np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient)
+        gradient, curvature = RIDGE * weights, RIDGE * np.eye(len(weights))
+        for at in range(0, n, _PAIRS_AT_ONCE):
+            some = slice(at, at + _PAIRS_AT_ONCE)
+            differences = (better[winners[some]] - worse[losers[some]]) / scale
+            wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
+            gradient = gradient - differences.T @ wrong / n
+            curvature += (differences * (wrong * (1 - wrong))[:, None]).T @ differences / n
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break

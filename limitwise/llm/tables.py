@@ -1,27 +1,14 @@
-"""Reading corpus tables and keeping intermediate ones in the shared folder."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limitwise.session import new_run_folder
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written once to the shared checkpoint folder and read back.
-
-    Cuts the lineage: a lost executor repeats tasks of the step at hand,
-    never the steps before it.
-    """
-    path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def one_by_one(manifest: DataFrame) -> DataFrame:
     """The rows of a file list, a partition for each, so that every file is read by a task of its own."""
     return manifest.repartition(max(manifest.count(), 1))

@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limitwise.llm.files import CommittedFile, open_to_read
-from limitwise.llm.tables import one_by_one, stored
+from limitwise.llm.tables import one_by_one
 from limitwise.llm.tokens import ID_BYTES, text_encoder
-from limitwise.session import new_run_folder
+from limitwise.session import new_run_folder, stored
 
 BLOCK = 512
 PACKED_SHARE = 0.9

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limitwise.llm.files import CommittedFile, open_to_read
-from limitwise.llm.tables import one_by_one, stored
-from limitwise.session import new_run_folder
+from limitwise.llm.tables import one_by_one
+from limitwise.session import new_run_folder, stored
 
 FILE_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 1000
@@ -95,7 +95,9 @@ def write_archives(
 
     A null payload counts as empty, a null url as about:blank. Equal payloads
     shorter than `min_revisit_bytes` are all stored. Rows without an id are
-    refused. Without pages there are no archives. Other columns are ignored.
+    refused. Repeated rows are stored as often as they occur, and rows that
+    share an id but not a payload keep their own payloads. Without pages there
+    are no archives. Other columns are ignored.
     """
     folder = new_run_folder(pages.sparkSession, "warc")
     page = pages.select(
@@ -106,13 +108,14 @@ def write_archives(
     # Only ids and digests meet here; the payloads travel once, to be put in order.
     digests = page.filter(F.octet_length("payload") >= min_revisit_bytes).select("id", F.sha1("payload").alias("digest"))
     repeated = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("lowest")).filter("lowest < refers_to")
-    revisits = digests.join(repeated, "digest").filter("id < refers_to").select("id", "refers_to").distinct()
-    marks = revisits.select("id", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"))
-    rows = page.select("id", F.lit(None).cast("long").alias("refers_to"), "url", "payload").unionByName(marks)
+    marks = digests.join(repeated, "digest").filter("id < refers_to").select("id", "refers_to", "digest").distinct()
+    rows = page.unionByName(marks, allowMissingColumns=True).select("id", "refers_to", "digest", "url", "payload")
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.col("refers_to").desc_nulls_last())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, count, files, marked = None, 0, 0, (None, None)
+        file, count, files = None, 0, 0
+        # What the payloads of the page at hand refer to, by digest: an id may come with several payloads.
+        marked_id, marked = None, {}
 
         def closed() -> pa.RecordBatch:
             size = file.tell()
@@ -120,14 +123,16 @@ def write_archives(
             return pa.RecordBatch.from_pydict({"file": [file.uri], "records": [count], "bytes": [size]})
 
         for batch in batches:
-            for page_id, refers_to, url, payload in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page_id, refers_to, digest, url, payload in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if page_id != marked_id:
+                    marked_id, marked = page_id, {}
                 if refers_to is not None:
-                    marked = page_id, refers_to
+                    marked[digest] = refers_to
                     continue
                 if file is None:
                     file, count = CommittedFile(f"{folder}/pages-{page_id:020d}-{files:05d}.warc.gz"), 0
                     files += 1
-                target = marked[1] if marked[0] == page_id else None
+                target = marked.get(hashlib.sha1(payload).hexdigest()) if marked else None
                 file.write(gzip.compress(record(page_id, url, payload, target), 6, mtime=0))
                 count += 1
                 if file.tell() >= file_bytes:
