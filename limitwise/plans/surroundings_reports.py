@@ -12,7 +12,7 @@ from limitwise.functions import risk
 from limitwise.operators import density as density_ops
 from limitwise.operators import scoring
 from limitwise.operators import zones as zone_ops
-from limitwise.operators.nearby import line_edges, near_pairs, nearest_places
+from limitwise.operators.nearby import line_edges, near_totals, nearest_places
 from limitwise.operators.settlements import settlements
 from limitwise.operators.zone_lengths import lengths_by_zone
 from limitwise.plans.tables import Workspace
@@ -56,9 +56,11 @@ def residents_near_mismatched_roads(spark: SparkSession, data_dir: str) -> DataF
     """
     ws = Workspace.of(spark, data_dir)
     roads = ws.reliable()
-    edges = line_edges(roads).join(_judged_roads(roads), ["country", "segment_id"]).drop("segment_id")
-    near = near_pairs(edges, density_ops.usable_cells(ws.cells(BOTH_RASTERS), roads), config.DENSITY_BUFFER_M)
-    beside = near.groupBy("country", "cell_id", "lon", "lat", "density").agg(F.max("mismatched").alias("mismatched"))
+    edges = line_edges(roads).join(_judged_roads(roads), ["country", "segment_id"])
+    cells = density_ops.usable_cells(ws.cells(BOTH_RASTERS), roads)
+    cell = ["country", "cell_id", "lon", "lat", "density"]
+    near = near_totals(edges, cells, config.DENSITY_BUFFER_M, "cell_id", cell, [("mismatched", "max")])
+    beside = near.groupBy(*cell).agg(F.max("mismatched_max").alias("mismatched"))
     placed = zone_ops.zone_join(beside.withColumn("residents", _residents()), ws.all_zones())
     sums = placed.groupBy("country", "zone_id").agg(
         F.sum("residents").alias("residents"),
@@ -97,8 +99,9 @@ def settlement_roads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cells"), F.sum(_residents()).alias("residents")
     )
     beside = density_ops.usable_cells(settled, roads).select("cell_id", "country", "x", "y")
-    near = near_pairs(line_edges(roads), beside.join(settled.select("cell_id", "settlement_id"), "cell_id"), config.DENSITY_BUFFER_M)
-    passing = near.select("country", "settlement_id", "segment_id").distinct().join(_judged_roads(roads), ["country", "segment_id"])
+    passed = beside.join(settled.select("cell_id", "settlement_id"), "cell_id")
+    near = near_totals(line_edges(roads), passed, config.DENSITY_BUFFER_M, "cell_id", ["country", "settlement_id", "segment_id"])
+    passing = near.distinct().join(_judged_roads(roads), ["country", "segment_id"])
     counts = passing.groupBy("country", "settlement_id").agg(
         F.count(F.lit(1)).alias("segments"), F.count_if("mismatched").alias("mismatched")
     )

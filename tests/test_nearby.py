@@ -7,7 +7,7 @@ from math import hypot, isclose
 from pyspark.sql import functions as F
 
 from limitwise.functions import utm
-from limitwise.operators.nearby import nearest_places
+from limitwise.operators.nearby import line_edges, near_totals, nearest_places
 
 CATEGORIES = ["school", "market"]
 
@@ -79,3 +79,15 @@ def test_no_places(spark):
     )
     places = spark.createDataFrame([], "place_id long, country string, category string, lon double, lat double")
     assert nearest_places(segments, places, CATEGORIES, 100.0).collect() == [("India", "a", None, None, 0)]
+
+
+def test_near_totals_work_out_each_line_once(spark):
+    """A point beside several edges of a line counts once, and lines are projected once, not for every mention of them."""
+    rows = [("India", "bent", [(77.0, 20.0), (77.01, 20.0), (77.01, 20.01)]), ("India", "lone", [(77.0101, 20.0)]), ("India", "far", [(78.0, 20.0)])]
+    segments = spark.createDataFrame(rows, "country string, segment_id string, geometry array<struct<lon:double,lat:double>>")
+    points = spark.createDataFrame([(i, "India", 77.01 + i / 10_000, 20.0001) for i in range(-5, 20)], "id long, country string, lon double, lat double")
+    points = utm.project_columns(points, "lon", "lat", utm.country_meridian(F.col("country"))).select("id", "country", "x", "y").localCheckpoint()
+    near = near_totals(line_edges(segments), points, 100.0, "id", ["segment_id"], [("id", "sum"), ("id", "count")])
+    totals = near.groupBy("segment_id").agg(F.sum("id_sum"), F.sum("id_count")).collect()
+    assert {tuple(row) for row in totals} == {("bent", sum(range(-5, 10)), 15), ("lone", sum(range(-5, 11)), 16)}
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("SINH(ATANH") <= 1
