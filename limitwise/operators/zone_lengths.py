@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from limitwise.functions import geometry as geo
 from limitwise.functions import utm
 from limitwise.operators.zones import zone_join
+from limitwise.session import stored
 
 SQUARE_DEG = 0.05
 # Borders this near to an edge, in degrees, count as touching it. A needless cut leaves the lengths as they are.
@@ -89,12 +90,13 @@ def lengths_by_zone(lines: DataFrame, zones: DataFrame) -> DataFrame:
     length have no row.
     """
     geometry, meridian = F.col("geometry"), utm.country_meridian(F.col("country"))
-    projected = geo.edges(utm.project_points(geometry, meridian), "x", "y")
-    measured = F.zip_with(geo.edges(geometry), projected, lambda e, p: F.struct(
+    projected = lines.filter(~geo.is_empty_line(geometry)).select(*SEGMENT, "geometry", utm.project_points(geometry, meridian).alias("_xy"))
+    measured = F.zip_with(geo.edges(geometry), geo.edges(F.col("_xy"), "x", "y"), lambda e, p: F.struct(
         e.alias("e"), F.hypot(p["bx"] - p["ax"], p["by"] - p["ay"]).alias("metres")
     ))
-    known = lines.filter(~geo.is_empty_line(geometry)).select(*SEGMENT, F.filter(measured, lambda m: m["metres"] > 0).alias("edges"))
-    known = known.filter(F.size("edges") > 0)
+    # Kept, as the edges are read twice and by conditions that would each project the lines again.
+    edged = stored(projected.select(*SEGMENT, F.filter(measured, lambda m: m["metres"] > 0).alias("edges")), "line-lengths")
+    known = edged.filter(F.size("edges") > 0)
 
     rings = zones.select("country", F.explode("geometry").alias("ring"))
     borders = _squares(rings.select("country", F.explode(geo.edges(F.col("ring"))).alias("border")), "border")

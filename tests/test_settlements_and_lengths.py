@@ -176,3 +176,14 @@ def test_road_km_equals_brute_force(spark, data_root):
     got = {(r.country, r.zone_id, r.risk_tier): (r.km, r.segments) for r in reports.road_km_by_zone(spark, data_dir).collect()}
     assert got.keys() == expected.keys()
     assert all(isclose(got[k][0], km, rel_tol=1e-9, abs_tol=2e-6) and got[k][1] == len(s) for k, (km, s) in expected.items())
+
+
+def test_line_lengths_are_worked_out_once(spark):
+    """Later steps read the projected edges instead of projecting the lines for each condition again."""
+    lines = spark.createDataFrame([("India", "a", [(77.0, 20.0), (77.02, 20.0)])], f"country string, segment_id string, geometry {LINE}")
+    square = [[(77.01, 19.0), (78.0, 19.0), (78.0, 21.0), (77.01, 21.0), (77.01, 19.0)]]
+    zones = spark.createDataFrame([("India", 1, 0.5, square)], f"country string, zone_id int, helmet_rate double, geometry array<{LINE}>")
+    found = lengths_by_zone(lines, zones)
+    metres = {row.zone_id: row.metres for row in found.collect()}
+    assert metres.keys() == {None, 1} and isclose(metres[None], metres[1], rel_tol=1e-6)
+    assert "SINH" not in found._jdf.queryExecution().optimizedPlan().toString()
