@@ -111,3 +111,11 @@ def test_country_detection_fails_outside_both_boxes(spark):
     for df in (europe, empty):
         with pytest.raises(Exception, match="cannot determine the country of feed t"):
             country_from_bounds(feed_bounds(df, "t")).collect()
+
+
+def test_imagery_url_checks_its_text_once(spark):
+    df = spark.createDataFrame([(" 100.5, 13.25,100.7 ,13.75",), ("1,2,3",), ("1,2,3,4d",), ("1,2,3,4,5",), (None,)], "link string")
+    urls = df.select(risk.imagery_url(F.col("link")).alias("url"))
+    assert urls._jdf.queryExecution().analyzed().toString().upper().count("RLIKE") == 1
+    got = [row["url"] for row in urls.collect()]
+    assert "13.5&lng=100.6&" in got[0] and got[1:] == [None] * 4
