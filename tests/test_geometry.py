@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from limitwise.functions import geometry as geo
 from limitwise.functions import utm
 from limitwise.operators import density, layers
+from limitwise.operators import features as feature_ops
 from limitwise.operators import zones as zone_ops
 from limitwise.plans.tables import Workspace
 from limitwise.sources import feeds
@@ -169,3 +170,17 @@ def test_feeds_schema_matches_files(spark, data_root):
     for name, schema in feeds.SCHEMAS.items():
         stored = spark.read.parquet(feeds.table_path(str(data_root / "sf0.001"), name)).schema
         assert [f.name for f in stored.fields] == [f.name for f in schema.fields]
+
+
+def test_projected_arrays_equal_projected_columns(spark):
+    places = [(72.6, 15.6), (75.0, 19.9), (80.9, 21.99)]
+    rows = utm.project_columns(spark.createDataFrame(places, "lon double, lat double"), "lon", "lat", F.lit(75.0)).collect()
+    x, y = utm.project_arrays(*np.array(places).T, np.full(3, 75.0))
+    assert np.allclose(x, [r["x"] for r in rows], rtol=0, atol=1e-6) and np.allclose(y, [r["y"] for r in rows], rtol=0, atol=1e-6)
+
+
+def test_small_zone_layers_are_met_without_a_join(spark, data_root):
+    ws = Workspace.of(spark, f"{data_root}/sf0.001")
+    points = feature_ops.line_points(ws.reliable())
+    for placed in (zone_ops.zone_join(points, ws.zones()), zone_ops.zone_nearest(points, ws.zones())):
+        assert "Join" not in placed._jdf.queryExecution().optimizedPlan().toString()
