@@ -7,7 +7,7 @@ from math import hypot, isclose
 from pyspark.sql import functions as F
 
 from limitwise.functions import utm
-from limitwise.operators.nearby import line_edges, near_totals, nearest_places
+from limitwise.operators.nearby import line_edges, near_totals, nearest_places, project_rows
 
 CATEGORIES = ["school", "market"]
 
@@ -91,3 +91,16 @@ def test_near_totals_work_out_each_line_once(spark):
     totals = near.groupBy("segment_id").agg(F.sum("id_sum"), F.sum("id_count")).collect()
     assert {tuple(row) for row in totals} == {("bent", sum(range(-5, 10)), 15), ("lone", sum(range(-5, 11)), 16)}
     assert near._jdf.queryExecution().optimizedPlan().toString().count("SINH(ATANH") <= 1
+
+
+def test_filters_do_not_repeat_the_projection_of_points(spark):
+    points = spark.createDataFrame(
+        [("India", 75.1, 18.2), ("Thailand", 100.5, 13.7), ("India", None, 18.2), ("Elsewhere", 10.0, 50.0)], "country string, lon double, lat double"
+    )
+    located = project_rows(points)
+    expected = utm.project_columns(points, "lon", "lat", utm.country_meridian(F.col("country"))).collect()
+    for row, other in zip(located.collect(), expected, strict=True):
+        for got, wanted in ((row.x, other.x), (row.y, other.y)):
+            assert got is None if wanted is None else isclose(got, wanted, abs_tol=1e-6)
+    plan = located.filter(F.floor(F.col("x") / 1000).isNotNull())._jdf.queryExecution().optimizedPlan().toString()
+    assert "SINH" not in plan.upper()
