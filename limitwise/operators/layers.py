@@ -1,9 +1,9 @@
 """Map layers: simplified, snapped segment lines with rounded attributes.
 
 Line simplification (Douglas–Peucker) is recursive and has no built-in
-Spark form, so one vectorised pandas UDF returns the indices of the kept
-vertices per line (Arrow batches, numpy inside); selecting, snapping and
-merging the vertices stays in Spark's array functions.
+Spark form, so one Arrow UDF returns the indices of the kept vertices, for all
+lines of a batch at once in numpy; selecting, snapping and merging the vertices
+stays in Spark's array functions.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from limitwise import config
 from limitwise.functions import geometry as geo
@@ -28,60 +29,71 @@ from limitwise.functions.numeric import round_half_even
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def kept_vertices(xs: np.ndarray, ys: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
+    """Whether Douglas–Peucker keeps each vertex of many lines, given end to end with their sizes.
+
+    End points are always kept. All lines are parted together, one level of
+    the recursion at a time.
+    """
+    last = np.cumsum(sizes)[sizes > 0] - 1
+    a, b = last + 1 - sizes[sizes > 0], last
+    keep = np.zeros(len(xs), bool)
+    keep[a] = keep[b] = True
+    while (inner := b - a > 1).any():
+        a, b = a[inner], b[inner]
+        count = b - a - 1
+        starts = np.cumsum(count) - count
+        part = np.repeat(np.arange(len(a)), count)
+        at = np.arange(len(part)) + (a + 1 - starts)[part]
+        dx, dy = xs[b] - xs[a], ys[b] - ys[a]
+        length2 = dx * dx + dy * dy
+        length2[length2 == 0] = 1.0
+        px, py = xs[at] - xs[a][part], ys[at] - ys[a][part]
+        t = np.clip((px * dx[part] + py * dy[part]) / length2[part], 0.0, 1.0)
+        off = np.hypot(xs[at] - (xs[a][part] + t * dx[part]), ys[at] - (ys[a][part] + t * dy[part]))
+        most = np.maximum.reduceat(off, starts)
+        farthest = np.flatnonzero((off == most[part]) & (off > tolerance))
+        split, first = np.unique(part[farthest], return_index=True)
+        mid = at[farthest[first]]
+        keep[mid] = True
+        a, b = np.concatenate([a[split], mid]), np.concatenate([mid, b[split]])
+    return keep
+
+
 def douglas_peucker(xs: np.ndarray, ys: np.ndarray, tolerance: float) -> list[int]:
-    """Indices of the vertices Douglas–Peucker keeps; both end points always kept."""
-    n = len(xs)
-    if n <= 2:
-        return list(range(n))
-    keep = np.zeros(n, dtype=bool)
-    keep[0] = keep[-1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        a, b = stack.pop()
-        if b - a < 2:
-            continue
-        ax, ay, bx, by = xs[a], ys[a], xs[b], ys[b]
-        px, py = xs[a + 1:b], ys[a + 1:b]
-        dx, dy = bx - ax, by - ay
-        len2 = dx * dx + dy * dy
-        if len2 == 0:
-            d = np.hypot(px - ax, py - ay)
-        else:
-            t = np.clip(((px - ax) * dx + (py - ay) * dy) / len2, 0.0, 1.0)
-            d = np.hypot(px - (ax + t * dx), py - (ay + t * dy))
-        i = int(np.argmax(d))
-        if d[i] > tolerance:
-            mid = a + 1 + i
-            keep[mid] = True
-            stack.append((a, mid))
-            stack.append((mid, b))
-    return np.flatnonzero(keep).tolist()
-
-
-def with_loop_vertex(kept: list[int], xs: np.ndarray, ys: np.ndarray, grid: float) -> list[int]:
-    """`kept`, and the vertex farthest from the start if the kept ones all fall on one grid point.
+    """Indices of the vertices Douglas–Peucker keeps of one line; both end points always kept."""
+    return np.flatnonzero(kept_vertices(xs, ys, np.array([len(xs)]), tolerance)).tolist()
+
+
+def keep_loops(keep: np.ndarray, xs: np.ndarray, ys: np.ndarray, sizes: np.ndarray, grid: float) -> None:
+    """Also keep the vertex farthest from the start in lines whose kept ones all fall on one grid point.
 
     A small closed loop, such as a roundabout, would else shrink to a point.
     """
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    start = (np.cumsum(sizes) - sizes)[line]
     gx, gy = np.rint(xs / grid), np.rint(ys / grid)
-    if (gx[kept] != gx[0]).any() or (gy[kept] != gy[0]).any():
-        return kept
-    apart = np.where((gx != gx[0]) | (gy != gy[0]), np.hypot(xs - xs[0], ys - ys[0]), 0.0)
-    return sorted({*kept, int(np.argmax(apart))})
+    apart = (gx != gx[start]) | (gy != gy[start])
+    shrunk = np.ones(len(sizes), bool)
+    shrunk[line[keep & apart]] = False
+    lost = np.flatnonzero(apart & shrunk[line])
+    distance = np.nan_to_num(np.hypot(xs[lost] - xs[start[lost]], ys[lost] - ys[start[lost]]), nan=np.inf)
+    # Farthest first within each line, the earliest of equals.
+    order = np.lexsort((-distance, line[lost]))
+    keep[lost[order[np.unique(line[lost], return_index=True)[1]]]] = True
 
 
 def _kept_indices_udf(tolerance: float, grid: float):
-    @pandas_udf(T.ArrayType(T.IntegerType()))
-    def kept(lons: pd.Series, lats: pd.Series) -> pd.Series:
-        out = []
-        for xs, ys in zip(lons, lats):
-            if xs is None or ys is None:
-                out.append(None)
-            else:
-                xs, ys = np.asarray(xs, dtype=float), np.asarray(ys, dtype=float)
-                kept_at = douglas_peucker(xs, ys, tolerance)
-                out.append(with_loop_vertex(kept_at, xs, ys, grid) if kept_at else kept_at)
-        return pd.Series(out)
+    @arrow_udf(T.ArrayType(T.IntegerType()))
+    def kept(lons: pa.Array, lats: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(lons), 0).to_numpy().astype(int)
+        xs, ys = (v.flatten().to_numpy(zero_copy_only=False).astype(float) for v in (lons, lats))
+        keep = kept_vertices(xs, ys, sizes, tolerance)
+        keep_loops(keep, xs, ys, sizes, grid)
+        line = np.repeat(np.arange(len(sizes)), sizes)
+        index = np.arange(len(xs)) - (np.cumsum(sizes) - sizes)[line]
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(line[keep], minlength=len(sizes)))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(index[keep], pa.int32()), mask=pc.is_null(lons))
 
     return kept
 

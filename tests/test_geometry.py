@@ -184,3 +184,13 @@ def test_small_zone_layers_are_met_without_a_join(spark, data_root):
     points = feature_ops.line_points(ws.reliable())
     for placed in (zone_ops.zone_join(points, ws.zones()), zone_ops.zone_nearest(points, ws.zones())):
         assert "Join" not in placed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_simplified_together_as_each_alone():
+    rng = np.random.default_rng(7)
+    sizes = np.array([0, 1, 2, 3, 9, 40, 0, 6])
+    xs, ys = 100 + rng.normal(size=(2, sizes.sum())) * 0.0005
+    together = np.split(layers.kept_vertices(xs, ys, sizes, 0.0003), np.cumsum(sizes)[:-1])
+    for keep, x, y in zip(together, *(np.split(v, np.cumsum(sizes)[:-1]) for v in (xs, ys))):
+        assert np.flatnonzero(keep).tolist() == layers.douglas_peucker(x, y, 0.0003)
+    assert [keep.sum() for keep in together[:3]] == [0, 1, 2]
