@@ -180,7 +180,8 @@ def read_collections(spark: SparkSession, paths: str | list[str], feed: str, crs
     if crs is None:
         named = files.filter(F.col("value").contains('"crs"')).select("file", F.regexp_extract("value", _CRS_NAME, 1).alias("_crs"))
         named = named.filter("_crs != ''").groupBy("file").agg(F.first("_crs").alias("_crs"))
-        parsed = parsed.join(named, "file", "left")
+        # One row per file: sent to every task, so that the features of a large file stay spread out.
+        parsed = parsed.join(F.broadcast(named), "file", "left")
     else:
         parsed = parsed.withColumn("_crs", F.lit(crs))
     judged = parsed.withColumn("refused", refused)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from limitwise.functions import utm
 from limitwise.sources import feeds
 from limitwise.sources.geojson import features_by_file, read_collections
 
@@ -51,3 +53,28 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
         assert got.selectExpr("round(row.geometry[0].lon, 1) as lon").distinct().collect() == [(75.0,)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_features_of_one_file_stay_in_several_tasks(spark, tmp_path):
+    features = [feature(i, line([500000.0 + i, 2000000.0])) for i in range(3000)]
+    crs = {"type": "name", "properties": {"name": "EPSG:32643"}}
+    (tmp_path / "a.json").write_text(json.dumps({"type": "FeatureCollection", "crs": crs, "features": features}))
+    settings = {"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = read_collections(spark, str(tmp_path), feeds.INDIA_FEED)
+        assert got.select(F.spark_partition_id()).distinct().count() > 5
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_projected_lines_come_back_as_they_were(spark):
+    points = [(77.012345, 20.654321), (72.6, 15.600001), (80.912345, 21.98)]
+    rows = [([{"lon": x, "lat": y} for x, y in points],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "line array<struct<lon:double,lat:double>>")
+    back = utm.unproject_points(utm.project_lines(F.col("line"), F.lit(75.0)), F.lit(75.0), F.lit(0.0))
+    got = [r[0] for r in df.select(back).collect()]
+    assert [(v.lon, v.lat) for v in got[0]] == points and got[1:] == [[], None]
